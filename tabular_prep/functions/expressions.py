@@ -120,11 +120,11 @@ def poisson_cdf(mean: float, tail: float = 1e-17) -> list[float]:
     j = 0
     log_mean = math.log(mean)
     while True:
-        total += math.exp(-mean + j * log_mean - math.lgamma(j + 1))
+        term = math.exp(-mean + j * log_mean - math.lgamma(j + 1))
+        total += term
         cdf.append(min(total, 1.0))
-        if j > mean and 1.0 - total < tail:
-            break
-        if total >= 1.0:
+        # Past the mode the terms only shrink; stop once they no longer move the sum.
+        if total >= 1.0 or (j > mean and (term < tail or 1.0 - total < tail)):
             break
         j += 1
     return cdf
