@@ -73,13 +73,36 @@ class CsvLayout:
     required: Sequence[str]
 
 
-def latest_deliveries(lines: DataFrame, path_prefix: str) -> DataFrame:
-    """Lines of the latest delivery of every file under ``path_prefix``, each
-    with its file's header line.
+def _kind(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.IntegerType):
+        return "int"
+    if isinstance(dtype, T.LongType):
+        return "bigint"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return "double"
+    return "text"
+
+
+def _number_ok(value: Column, kind: Column) -> Column:
+    """Whether one field fits its column: empty, or digits within the integer
+    type's range, or a decimal number or NaN for floating columns."""
+    return (
+        F.when(value.isNull(), F.lit(True))
+        .when(kind == "int", value.rlike(INTEGER_TEXT) & value.try_cast("int").isNotNull())
+        .when(kind == "bigint", value.rlike(INTEGER_TEXT) & value.try_cast("bigint").isNotNull())
+        .when(kind == "double", value.rlike(DECIMAL_TEXT))
+        .otherwise(F.lit(True))
+    )
+
 
-    The per-file table is an aggregate with one row per file, so the join that
-    attaches it is against a small side that Spark can broadcast once it has
-    measured it.
+def latest_deliveries(lines: DataFrame, path_prefix: str, layout: CsvLayout) -> DataFrame:
+    """Data lines of the latest delivery of every file under ``path_prefix``,
+    each with its file's header facts: whether there is a header, how many
+    fields it has, and the 1-based header position of every layout column
+    (0 when absent).
+
+    Headers are parsed on a one-row-per-file aggregate, not per line. That
+    table is small, so Spark can broadcast it once it has measured it.
     """
     chosen = lines.where(F.col("file_name").startswith(path_prefix))
     files = chosen.groupBy("file_name").agg(
@@ -89,7 +112,18 @@ def latest_deliveries(lines: DataFrame, path_prefix: str) -> DataFrame:
             F.struct(F.col("arrived_at"), (F.col("line_no") == 1).alias("h")),
         ).alias("__header"),
     )
-    joined = chosen.join(files, on="file_name", how="inner")
+    header = F.transform(
+        csv_fields(strip_bom(strip_line_end(F.col("__header")))), lambda h: F.replace(h, F.lit("-"), F.lit("_"))
+    )
+    names = F.array(*[F.lit(n) for n in layout.columns])
+    facts = files.select(
+        "file_name",
+        "__latest",
+        F.col("__header").isNotNull().alias("__has_header"),
+        F.size(header).alias("__n_header"),
+        F.transform(names, lambda n: F.array_position(header, n).cast("int")).alias("__pos"),
+    )
+    joined = chosen.where(F.col("line_no") != 1).join(facts, on="file_name", how="inner")
     return joined.where(F.col("arrived_at") == F.col("__latest")).drop("__latest")
 
 
@@ -98,53 +132,56 @@ def parse_deliveries(lines: DataFrame, path_prefix: str, layout: CsvLayout) -> D
 
     Returns the raw columns (file_name, line_no, arrived_at, line), ``blank``,
     ``reason`` (NULL for a valid line) and one typed column per layout column.
-    Header lines are left out.
+    Header lines are left out. Per line there is one field extraction, one
+    ``transform`` that puts the fields in layout order, and one ``zip_with``
+    that checks them.
     """
-    data = latest_deliveries(lines, path_prefix).where(F.col("line_no") != 1)
+    data = latest_deliveries(lines, path_prefix, layout)
     text = strip_line_end(F.col("line"))
-    header_text = strip_bom(strip_line_end(F.col("__header")))
-    header = F.transform(csv_fields(header_text), lambda h: F.replace(h, F.lit("-"), F.lit("_")))
-
-    parsed = data.select(
+    split = data.select(
         "file_name",
         "line_no",
         "arrived_at",
         "line",
         (text == F.lit("")).alias("blank"),
-        (F.col("__header").isNotNull() & text.rlike(WELL_FORMED)).alias("__ok"),
+        (F.col("__has_header") & text.rlike(WELL_FORMED)).alias("__ok"),
         csv_fields(text).alias("__f"),
-        header.alias("__h"),
+        "__n_header",
+        "__pos",
+    )
+    ordered = split.select(
+        "file_name",
+        "line_no",
+        "arrived_at",
+        "line",
+        "blank",
+        (F.col("__ok") & (F.size("__f") == F.col("__n_header"))).alias("__count_ok"),
+        F.transform(
+            "__pos", lambda p: F.when((p > 0) & (p <= F.size("__f")), F.element_at(F.col("__f"), p))
+        ).alias("__v"),
     )
-    n_header = F.size("__h")
-    values = {}
-    for name in layout.columns:
-        pos = F.array_position(F.col("__h"), F.lit(name.replace("-", "_")))
-        values[name] = F.when((pos > 0) & (pos <= F.size("__f")), F.element_at(F.col("__f"), pos.cast("int")))
-
-    count_ok = F.col("__ok") & (F.size("__f") == n_header)
-    number_ok = F.lit(True)
-    for name, dtype in layout.columns.items():
-        if isinstance(dtype, (T.IntegerType, T.LongType)):
-            good = values[name].rlike(INTEGER_TEXT) & values[name].try_cast(dtype).isNotNull()
-        elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-            good = values[name].rlike(DECIMAL_TEXT)
-        else:
-            continue
-        number_ok = number_ok & (values[name].isNull() | good)
+    names = list(layout.columns)
+    kinds = F.array(*[F.lit(_kind(t)) for t in layout.columns.values()])
+    checks = F.zip_with(F.col("__v"), kinds, _number_ok)
+    number_ok = ~F.array_contains(checks, False)
     keys_ok = F.lit(True)
     for name in layout.required:
-        keys_ok = keys_ok & values[name].isNotNull()
-
+        keys_ok = keys_ok & F.col("__v").getItem(names.index(name)).isNotNull()
     reason = (
         F.when(F.col("blank"), F.lit(None).cast("string"))
-        .when(~count_ok, F.lit(BAD_FIELD_COUNT))
+        .when(~F.col("__count_ok"), F.lit(BAD_FIELD_COUNT))
         .when(~number_ok, F.lit(BAD_NUMBER))
         .when(~keys_ok, F.lit(MISSING_KEY))
     )
-    typed = [values[n].try_cast(t).alias(n) for n, t in layout.columns.items()]
-    return parsed.select("file_name", "line_no", "arrived_at", "line", "blank", reason.alias("reason"), *typed)
-
-
+    typed = [F.col("__v").getItem(i).try_cast(t).alias(n) for i, (n, t) in enumerate(layout.columns.items())]
+    row = F.struct(
+        F.col("file_name"), F.col("line_no"), F.col("arrived_at"), F.col("line"), F.col("blank"), reason.alias("reason"), *typed
+    )
+    # Emitting the parsed row through a generator keeps later filters on its
+    # fields (valid or rejected) above this point. Pushed below it, a filter
+    # would inline the field extraction into the per-field lambda and run it
+    # once per field instead of once per line.
+    return ordered.select(F.inline(F.array(row)))
 def valid_rows(parsed: DataFrame, layout: CsvLayout) -> DataFrame:
     """Valid, non-blank lines as typed rows, with their file, line and arrival."""
     ok = parsed.where(~F.col("blank") & F.col("reason").isNull())
