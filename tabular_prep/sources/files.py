@@ -15,7 +15,6 @@ CSV_LOSSLESS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -75,6 +74,10 @@ def csv_read_lossless(spark: SparkSession, path: str, schema: T.StructType) -> D
     """
     return (
         spark.read.options(**CSV_LOSSLESS)
+        # The reader compares every parsed value with nullValue, quoted ones
+        # included; a value that cannot occur in text keeps a quoted empty
+        # field an empty string while an unquoted empty field stays NULL.
+        .option("nullValue", "\u0000")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .schema(schema)
