@@ -65,11 +65,13 @@ class ModelData:
 
     train: DataFrame
     test: DataFrame
+    train_unbalanced: DataFrame
     names: dict[str, list[str]]
     n_train: int
     n_test: int
     dropped: int
     test_majority_share: float
+    prior_weights: dict[int, float]
 
 
 def panel_rows_with_district(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,15 +108,23 @@ def prepare_model_data(
     for name, lay in layouts.items():
         assembled = assemble_features(assembled, lay, None, out=name)
     keep = ["DISTRICT", "YEAR", CODE, "part", *layouts.keys()]
-    stored = assembled.select(*keep).checkpoint(eager=True)
-
-    train = rebalance_classes(
-        stored.where(F.col("part") == "train"), CODE, target=TARGET_CODE, seed=seed, counts=train_counts, report=report
-    )
+    # A local sort fixes the row order inside each partition (the join leaves
+    # it to shuffle fetch order), so the seeded draw below picks the same rows
+    # on every run; the checkpoint keeps that order for every later read.
+    content = F.xxhash64(*[vector_as_array(name) for name in layouts])
+    ordered = assembled.select(*keep).sortWithinPartitions("DISTRICT", "YEAR", CODE, content)
+    stored = ordered.checkpoint(eager=True)
+
+    train_part = stored.where(F.col("part") == "train")
+    train = rebalance_classes(train_part, CODE, target=TARGET_CODE, seed=seed, counts=train_counts, report=report)
     test = stored.where(F.col("part") == "test")
     majority = max(test_counts.values()) / n_test if n_test else 0.0
     names = {name: lay.names(categories) for name, lay in layouts.items()}
-    return ModelData(train, test, names, n_train, n_test, dropped, majority)
+    # Oversampling moved every class to the target's size; this ratio of
+    # original to rebalanced size undoes that shift in class probabilities.
+    n_target = train_counts.get(TARGET_CODE)
+    weights = {c: (n / n_target if n_target and c != TARGET_CODE else 1.0) for c, n in train_counts.items()}
+    return ModelData(train, test, train_part, names, n_train, n_test, dropped, majority, weights)
 
 
 def model_data(spark: SparkSession, folder: str, layouts=None, report: Report | None = None) -> ModelData:
@@ -169,6 +179,31 @@ def fit_tree(data: ModelData, features: str = "features"):
     return models.decision_tree(data.train, features, CODE)
 
 
+def corrected_predictions(model, data: ModelData) -> DataFrame:
+    """Score the test part with a tree or forest fitted on the rebalanced part.
+
+    Class probabilities of trees are class frequencies in their leaves
+    (averaged over the trees of a forest); after oversampling those describe
+    the rebalanced population, not the one being scored. Each class probability is therefore multiplied by that
+    class's original-to-rebalanced size ratio and renormalised (the Bayes
+    correction for a changed class prior); the prediction is the most
+    probable class, ties to the smaller code. ``probability`` holds the
+    corrected probabilities of codes 1, 2, 3.
+    """
+    scored = model.transform(data.test)
+    weights = F.array(*[F.lit(float(data.prior_weights.get(c, 0.0))) for c in CLASSES])
+    # Labels are the codes 1..3, so slot 0 of the probability vector is an empty class.
+    raw = F.slice(vector_as_array("probability"), 2, len(CLASSES))
+    weighted = F.zip_with(raw, weights, lambda p, w: p * w)
+    total = F.aggregate(weighted, F.lit(0.0), lambda acc, x: acc + x)
+    with_q = scored.withColumn("__q", F.transform(weighted, lambda x: F.try_divide(x, total)))
+    q = F.col("__q")
+    best = F.array_position(q, F.array_max(q)).cast("int")
+    codes = F.array(*[F.lit(float(c)) for c in CLASSES])
+    picked = with_q.withColumn("prediction", F.element_at(codes, best))
+    return picked.drop("probability").withColumnRenamed("__q", "probability")
+
+
 def fit_forest(data: ModelData, features: str = "features"):
     return models.random_forest(data.train, features, CODE, seed=SEED)
 
@@ -204,8 +239,8 @@ def model_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     report.put("linear_coefficients", dict(zip(data.names["features"] + ["intercept"], weights)))
     scores = stacked_scores(
         {
-            "decision_tree": _as_scored(tree.transform(data.test)),
-            "random_forest": _as_scored(forest.transform(data.test)),
+            "decision_tree": _as_scored(corrected_predictions(tree, data)),
+            "random_forest": _as_scored(corrected_predictions(forest, data)),
             "linear_regression": _as_scored(linear.transform(data.test)),
         }
     )
@@ -234,28 +269,20 @@ def _prediction_rows(pred: DataFrame, prediction: str = "prediction") -> DataFra
 def decision_tree_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of a depth-5 Gini tree for every test row."""
     data = model_data(spark, folder)
-    return _prediction_rows(fit_tree(data).transform(data.test))
+    return _prediction_rows(corrected_predictions(fit_tree(data), data))
 
 
 def random_forest_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of a 20-tree depth-5 forest for every test row."""
     data = model_data(spark, folder)
-    return _prediction_rows(fit_forest(data).transform(data.test))
+    return _prediction_rows(corrected_predictions(fit_forest(data), data))
 
 
 def model_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows scored by the tree: class probabilities for codes 1, 2, 3 and the prediction."""
     data = model_data(spark, folder)
-    pred = fit_tree(data).transform(data.test)
-    probs = vector_as_array("probability")
-    # Labels are the codes 1..3, so slot 0 of the probability vector is an empty class.
-    return pred.select(
-        "DISTRICT",
-        "YEAR",
-        CODE,
-        F.slice(probs, 2, len(CLASSES)).alias("probability"),
-        F.col("prediction").cast("double").alias("prediction"),
-    )
+    pred = corrected_predictions(fit_tree(data), data)
+    return pred.select("DISTRICT", "YEAR", CODE, "probability", F.col("prediction").cast("double").alias("prediction"))
 
 
 def boosted_trees_one_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,9 +339,10 @@ def _compare(spark: SparkSession, data: ModelData, sets: Mapping[str, str] | Non
     for set_name, col in (sets or {None: "features"}).items():
         tree = models.decision_tree(data.train, col, CODE)
         forest = models.random_forest(data.train, col, CODE, seed=SEED)
-        for model_name, model in (("decision_tree", tree), ("random_forest", forest)):
+        scored = {"decision_tree": corrected_predictions(tree, data), "random_forest": corrected_predictions(forest, data)}
+        for model_name, pred in scored.items():
             tag = f"{set_name}/{model_name}" if set_name else model_name
-            preds[tag] = _as_scored(model.transform(data.test))
+            preds[tag] = _as_scored(pred)
             keys[tag] = (set_name, model_name) if set_name else (model_name,)
     report.put("test_majority_share", data.test_majority_share)
     rows = _score_table(stacked_scores(preds), keys, report)
