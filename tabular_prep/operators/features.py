@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,22 @@ def fit_category_encoding(df: DataFrame, col: str, handle_invalid: str = "error"
     return pipe.fit(df.select(col))
 
 
+def frequency_order(counts: dict) -> list[str]:
+    """Categories most frequent first, ties in string order (the indexer's order)."""
+    return [c for c, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))]
+
+
+def encoding_from_counts(spark: SparkSession, col: str, counts: dict, handle_invalid: str = "error") -> PipelineModel:
+    """The encoding :func:`fit_category_encoding` would fit, built from category
+    frequencies the caller already aggregated, so no pass over the data is
+    needed. NULL categories are not indexed."""
+    labels = frequency_order({k: v for k, v in counts.items() if k is not None})
+    indexer = StringIndexerModel.from_labels(labels, inputCol=col, outputCol=f"{col}Index", handleInvalid=handle_invalid)
+    tiny = indexer.transform(spark.createDataFrame([(c,) for c in labels], T.StructType([T.StructField(col, T.StringType())])))
+    encoder = one_hot(f"{col}Index", f"{col}Vec").fit(tiny)
+    return PipelineModel(stages=[indexer, encoder])
+
+
 def category_labels(encoding: PipelineModel) -> list[str]:
     """Categories in index order."""
     return list(encoding.stages[0].labels)
@@ -162,6 +178,7 @@ def chi_square_select(
     skip_positions: set[int] | frozenset = frozenset(),
     bins: int = 10,
     relative_error: float = 0.001,
+    labels: Sequence | None = None,
 ) -> DataFrame:
     """Rank vector slots by chi-square association with ``label``; keep ``k``.
 
@@ -170,7 +187,7 @@ def chi_square_select(
     first cut at approximate quantiles (``bins`` bins, rank error at most
     ``relative_error``); a value equal to a cut goes to the upper bin.
     """
-    labels = distinct_labels(df, label)
+    labels = sorted(labels) if labels is not None else distinct_labels(df, label)
     values = _exploded(df, features, label)
     if binned:
         values = _binned(df, values, features, len(names), skip_positions, bins, relative_error)

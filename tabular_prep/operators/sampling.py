@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabular_prep.functions.expressions import cdf_literal, keyed_uniform, poisson_count
@@ -32,11 +32,22 @@ def collect_class_counts(df: DataFrame, label: str) -> dict:
 def class_ratios(counts: DataFrame, label: str, target) -> DataFrame:
     """Add ratio = n(target) / n per class; NULL everywhere when the target is absent.
 
-    ``counts`` is the output of :func:`class_counts`, one row per class, so the
-    window below runs over a handful of rows.
+    ``counts`` is the output of :func:`class_counts`, one row per class; its
+    rows are gathered into one array (as long as the number of classes) so
+    the target's size can be read next to every class without a join.
     """
-    n_target = F.max(F.when(F.col(label) == F.lit(target), F.col("n"))).over(Window.partitionBy())
-    return counts.withColumn("ratio", F.try_divide(n_target.cast("double"), F.col("n").cast("double")))
+    gathered = counts.agg(F.collect_list(F.struct(F.col(label).alias("c"), F.col("n").alias("n"))).alias("all"))
+    mine = F.filter("all", lambda x: x["c"] == F.lit(target))
+    n_target = F.when(F.size(mine) > 0, F.element_at(mine, 1)["n"])
+    rows = F.transform(
+        "all",
+        lambda x: F.struct(
+            x["c"].alias(label),
+            x["n"].alias("n"),
+            F.try_divide(n_target.cast("double"), x["n"].cast("double")).alias("ratio"),
+        ),
+    )
+    return gathered.select(F.inline(rows))
 
 
 def _draw(seed: int, key: Sequence[str] | None, purpose: str = "sample") -> Column:

@@ -350,7 +350,7 @@ def poisson_oversample(spark: SparkSession, folder: str) -> DataFrame:
     counts = collect_class_counts(banded, LABEL)
     high = banded.where(F.col(LABEL) == "HIGH")
     if not counts.get("HIGH") or TARGET_BAND not in counts:
-        return high.limit(0)
+        return high.where(F.lit(False))
     return sample_with_replacement(high, counts[TARGET_BAND] / counts["HIGH"], seed=SEED)
 
 

@@ -33,6 +33,7 @@ from tabular_prep.operators.features import (
     assemble_features,
     category_labels,
     chi_square_select,
+    encoding_from_counts,
     fit_category_encoding,
     index_categories,
     one_hot,
@@ -84,40 +85,49 @@ def prepare_model_data(
     report: Report | None = None,
     seed: int = SEED,
 ) -> ModelData:
-    """Steps 2-6 of the module docstring for one or more feature layouts."""
+    """Steps 2-6 of the module docstring for one or more feature layouts.
+
+    The panel rows are computed once: tagged with their part and
+    completeness, sorted within partitions and checkpointed. Class sizes and
+    state frequencies then come from one small aggregate over the stored
+    rows, and everything after reads the same stored rows.
+    """
     report = report_to(report)
     spark = rows.sparkSession
     shared_dir(spark)
-    encoding = fit_category_encoding(rows, "STATE")
-    categories = category_labels(encoding)
     needed = sorted({c for lay in layouts.values() for c in lay.numeric_columns()} | {"STATE", CODE})
     tagged = rows.withColumns({"part": split_part(KEY, 0.7, seed), "__complete": complete_row(rows, needed)})
+    # A local sort fixes the row order inside each partition (the join leaves
+    # it to shuffle fetch order), so the seeded draw below picks the same rows
+    # on every run; the checkpoint keeps that order for every later read.
+    content = F.xxhash64(*[F.col(c) for c in tagged.columns])
+    stored = tagged.sortWithinPartitions("DISTRICT", "YEAR", CODE, content).checkpoint(eager=True)
 
-    sizes = tagged.groupBy("part", "__complete", CODE).agg(F.count(F.lit(1)).alias("n")).collect()
+    sizes = stored.groupBy("part", "__complete", CODE, "STATE").agg(F.count(F.lit(1)).alias("n")).collect()
     dropped = sum(r["n"] for r in sizes if not r["__complete"])
-    train_counts = {r[CODE]: r["n"] for r in sizes if r["__complete"] and r["part"] == "train"}
-    test_counts = {r[CODE]: r["n"] for r in sizes if r["__complete"] and r["part"] == "test"}
+    train_counts: dict[int, int] = {}
+    test_counts: dict[int, int] = {}
+    states: dict[str, int] = {}
+    for r in sizes:
+        states[r["STATE"]] = states.get(r["STATE"], 0) + r["n"]
+        if r["__complete"]:
+            side = train_counts if r["part"] == "train" else test_counts
+            side[r[CODE]] = side.get(r[CODE], 0) + r["n"]
     n_train, n_test = sum(train_counts.values()), sum(test_counts.values())
     report.put("rows_dropped_for_missing_features", dropped)
     report.put("train_rows_before_rebalancing", n_train)
     report.put("test_rows", n_test)
 
-    complete = tagged.where(F.col("__complete")).drop("__complete")
-    encoded = encoding.transform(complete)
-    assembled = encoded
+    encoding = encoding_from_counts(spark, "STATE", states)
+    categories = category_labels(encoding)
+    assembled = encoding.transform(stored.where(F.col("__complete")))
     for name, lay in layouts.items():
         assembled = assemble_features(assembled, lay, None, out=name)
-    keep = ["DISTRICT", "YEAR", CODE, "part", *layouts.keys()]
-    # A local sort fixes the row order inside each partition (the join leaves
-    # it to shuffle fetch order), so the seeded draw below picks the same rows
-    # on every run; the checkpoint keeps that order for every later read.
-    content = F.xxhash64(*[vector_as_array(name) for name in layouts])
-    ordered = assembled.select(*keep).sortWithinPartitions("DISTRICT", "YEAR", CODE, content)
-    stored = ordered.checkpoint(eager=True)
+    assembled = assembled.select("DISTRICT", "YEAR", CODE, "part", *layouts.keys())
 
-    train_part = stored.where(F.col("part") == "train")
+    train_part = assembled.where(F.col("part") == "train")
     train = rebalance_classes(train_part, CODE, target=TARGET_CODE, seed=seed, counts=train_counts, report=report)
-    test = stored.where(F.col("part") == "test")
+    test = assembled.where(F.col("part") == "test")
     majority = max(test_counts.values()) / n_test if n_test else 0.0
     names = {name: lay.names(categories) for name, lay in layouts.items()}
     # Oversampling moved every class to the target's size; this ratio of
@@ -396,24 +406,36 @@ def feature_assembly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _complete_assembled(spark: SparkSession, folder: str):
+    """Assembled complete rows, the state categories and the label values.
+
+    One small aggregate (rows per state, label and completeness) gives the
+    state encoding and the label set, so the panel is read twice in all:
+    once for that aggregate and once by the job that consumes the vectors.
+    """
     rows = panel_model_rows(read_enroll(spark, folder), read_finance(spark, folder))
-    encoding = fit_category_encoding(rows, "STATE")
     needed = BASE_LAYOUT.numeric_columns() + ["STATE", CODE]
-    assembled = assemble_features(rows.where(complete_row(rows, needed)), BASE_LAYOUT, encoding)
-    return assembled.select("features", CODE), category_labels(encoding)
+    flagged = rows.withColumn("__complete", complete_row(rows, needed))
+    counts = flagged.groupBy("STATE", CODE, "__complete").agg(F.count(F.lit(1)).alias("n")).collect()
+    states: dict[str, int] = {}
+    for r in counts:
+        states[r["STATE"]] = states.get(r["STATE"], 0) + r["n"]
+    labels = sorted({r[CODE] for r in counts if r["__complete"]})
+    encoding = encoding_from_counts(spark, "STATE", states)
+    assembled = assemble_features(flagged.where(F.col("__complete")), BASE_LAYOUT, encoding)
+    return assembled.select("features", CODE), category_labels(encoding), labels
 
 
 def chi_square_top_features(spark: SparkSession, folder: str) -> DataFrame:
     """The three features most associated with the band code, every distinct
     value a category."""
-    assembled, categories = _complete_assembled(spark, folder)
-    return chi_square_select(spark, assembled, "features", CODE, BASE_LAYOUT.names(categories), k=3)
+    assembled, categories, labels = _complete_assembled(spark, folder)
+    return chi_square_select(spark, assembled, "features", CODE, BASE_LAYOUT.names(categories), k=3, labels=labels)
 
 
 def chi_square_binned_select(spark: SparkSession, folder: str) -> DataFrame:
     """The three features most associated with the band code after cutting each
     numeric feature at approximate deciles."""
-    assembled, categories = _complete_assembled(spark, folder)
+    assembled, categories, labels = _complete_assembled(spark, folder)
     return chi_square_select(
         spark,
         assembled,
@@ -423,6 +445,7 @@ def chi_square_binned_select(spark: SparkSession, folder: str) -> DataFrame:
         k=3,
         binned=True,
         skip_positions=BASE_LAYOUT.one_hot_positions(categories),
+        labels=labels,
     )
 
 

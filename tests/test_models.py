@@ -58,7 +58,7 @@ def test_chi_square_ranking_fixture(spark):
 
 
 def test_chi_square_statistics_against_python(spark, sf0001):
-    assembled, categories = training._complete_assembled(spark, sf0001)
+    assembled, categories, _ = training._complete_assembled(spark, sf0001)
     names = training.BASE_LAYOUT.names(categories)
     rows = [(list(r.features), r.Edu_group1) for r in assembled.select(vector_as_array("features").alias("features"), "Edu_group1").collect()]
     top = chi_square_select(spark, assembled, "features", "Edu_group1", names, k=len(names)).collect()
