@@ -61,6 +61,36 @@ def merge_latest(
     return latest_by_key(both, key, F.col("__order")).select(*[_q(c) for c in cols])
 
 
+def merge_outcome(
+    current: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    version_col: str,
+    tie_breakers_incoming: Sequence[str] = (),
+) -> DataFrame:
+    """Per key of either side, as :func:`merge_latest` decides it: whether the
+    incoming side won (``incoming_won``) and whether the current side had the
+    key (``had_current``). One aggregation, no join."""
+    tb = list(tie_breakers_incoming)
+    cur = current.select(
+        *[_q(k) for k in key],
+        _q(version_col),
+        F.lit(0).alias("__side"),
+        *[F.lit(None).cast(incoming.schema[t].dataType).alias(f"__tb{i}") for i, t in enumerate(tb)],
+    )
+    inc = incoming.select(
+        *[_q(k) for k in key],
+        _q(version_col),
+        F.lit(1).alias("__side"),
+        *[_q(t).alias(f"__tb{i}") for i, t in enumerate(tb)],
+    )
+    order = F.struct(_q(version_col), F.col("__side"), *[F.col(f"__tb{i}") for i in range(len(tb))])
+    return cur.unionByName(inc).groupBy(*[_q(k) for k in key]).agg(
+        (F.max_by(F.col("__side"), order) == 1).alias("incoming_won"),
+        F.max(F.col("__side") == 0).alias("had_current"),
+    )
+
+
 def duplicate_key_audit(
     df: DataFrame, key: Sequence[str], version_col: str, table_name: str
 ) -> DataFrame:

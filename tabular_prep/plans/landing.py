@@ -5,9 +5,10 @@ the new rows into the latest-version panel tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabular_prep.operators.relational import union_all
-from tabular_prep.operators.versions import merge_latest
+from tabular_prep.operators.versions import latest_by_key, merge_latest, merge_outcome
 from tabular_prep.plans.district_tables import (
     ENROLL_SCHEMA,
     FINANCE_SCHEMA,
@@ -17,7 +18,7 @@ from tabular_prep.plans.district_tables import (
 )
 from tabular_prep.session import Report, new_work_path, report_to
 from tabular_prep.sources.files import parquet_write, read_saved_table
-from tabular_prep.sources.landing import CsvLayout, parse_deliveries, rejected_lines, valid_rows
+from tabular_prep.sources.landing import CsvLayout, header_report, parse_deliveries, rejected_lines, valid_rows
 
 ENROLL_PREFIX = "landing/enroll/"
 FINANCE_PREFIX = "landing/finance/"
@@ -80,6 +81,18 @@ def landing_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(*[rejected_lines(parsed_landing(lines, kind)) for kind in LAYOUTS])
 
 
+def landing_header_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file (latest delivery), how its header differs from the
+    expected layout: missing and extra columns, byte-order mark, CR line ends.
+    A delivery with missing columns has every line rejected; this report says
+    why in one row instead of one rejected line at a time."""
+    lines = read_landing(spark, folder)
+    parts = []
+    for kind, (prefix, layout) in LAYOUTS.items():
+        parts.append(header_report(lines, prefix, layout).select(F.lit(kind).alias("kind"), "*"))
+    return union_all(*parts)
+
+
 # ---------------------------------------------------------------------------
 # Upserts: newest load wins per PRIMARY_KEY
 # ---------------------------------------------------------------------------
@@ -157,3 +170,21 @@ def enroll_upsert_from_landing(spark: SparkSession, folder: str) -> DataFrame:
 def finance_upsert_from_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The latest-version finance table after merging the landing deliveries."""
     return _upsert_job(spark, folder, "finance", read_finance(spark, folder))
+
+
+def upsert_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What merging the landing deliveries does to each latest-version table:
+    keys inserted (new), replaced (a delivered row won) and unchanged, per kind."""
+    lines = read_landing(spark, folder)
+    parts = []
+    for kind, stored in (("enroll", read_enroll(spark, folder)), ("finance", read_finance(spark, folder))):
+        current = latest_by_key(stored, ["PRIMARY_KEY"], ["LOADED_AT"])
+        outcome = merge_outcome(current, landing_rows(lines, kind), ["PRIMARY_KEY"], "LOADED_AT", ["SOURCE_FILE", "LINE_NO"])
+        status = (
+            F.when(~F.col("incoming_won"), F.lit("unchanged"))
+            .when(F.col("had_current"), F.lit("replaced"))
+            .otherwise(F.lit("inserted"))
+        )
+        counts = outcome.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(counts.select(F.lit(kind).alias("kind"), "status", "n"))
+    return union_all(*parts)

@@ -197,3 +197,34 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Lines set aside, with the reason and the raw text as stored."""
     bad = parsed.where(~F.col("blank") & F.col("reason").isNotNull())
     return bad.select("file_name", "line_no", "arrived_at", "reason", "line")
+
+
+def header_report(lines: DataFrame, path_prefix: str, layout: CsvLayout) -> DataFrame:
+    """One row per file: its latest delivery's header compared with the layout.
+
+    Columns: file_name, arrived_at, n_fields, missing (layout columns the
+    header lacks), extra (header columns outside the layout), byte_order_mark
+    and carriage_return (how the header line was written). Header names are
+    compared with hyphens read as underscores.
+    """
+    chosen = lines.where(F.col("file_name").startswith(path_prefix))
+    files = chosen.groupBy("file_name").agg(
+        F.max("arrived_at").alias("arrived_at"),
+        F.max_by(
+            F.when(F.col("line_no") == 1, F.col("line")),
+            F.struct(F.col("arrived_at"), (F.col("line_no") == 1).alias("h")),
+        ).alias("header"),
+    )
+    names = F.transform(
+        csv_fields(strip_bom(strip_line_end(F.col("header")))), lambda h: F.replace(h, F.lit("-"), F.lit("_"))
+    )
+    expected = F.array(*[F.lit(n) for n in layout.columns])
+    return files.select(
+        "file_name",
+        "arrived_at",
+        F.size(names).alias("n_fields"),
+        F.array_except(expected, F.coalesce(names, F.array().cast("array<string>"))).alias("missing"),
+        F.array_except(F.coalesce(names, F.array().cast("array<string>")), expected).alias("extra"),
+        F.coalesce(F.col("header").startswith("﻿"), F.lit(False)).alias("byte_order_mark"),
+        F.coalesce(F.col("header").endswith("\r"), F.lit(False)).alias("carriage_return"),
+    )

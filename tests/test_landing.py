@@ -172,3 +172,33 @@ def test_upsert_table_versions(spark, sf0001, scratch):
     a = sorted(map(tuple, spark.read.parquet(first).collect()), key=repr)
     b = sorted(map(tuple, spark.read.parquet(second).collect()), key=repr)
     assert a == b
+
+
+def test_header_report_against_python(spark, sf001):
+    lines = read_landing(spark, sf001)
+    rows = [r.asDict() for r in lines.collect()]
+    report = {r.file_name: r for r in landing.landing_header_report(spark, sf001).collect()}
+    latest = {}
+    for r in rows:
+        latest[r["file_name"]] = max(latest.get(r["file_name"], r["arrived_at"]), r["arrived_at"])
+    assert set(report) == set(latest)
+    for r in rows:
+        if r["line_no"] != 1 or r["arrived_at"] != latest[r["file_name"]]:
+            continue
+        got = report[r["file_name"]]
+        layout = landing.LAYOUTS[got.kind][1]
+        text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        names = [x.replace("-", "_") for x in text.lstrip("﻿").split(",")]
+        assert got.n_fields == len(names)
+        assert sorted(got.extra) == sorted(set(names) - set(layout.columns))
+        assert sorted(got.missing) == sorted(set(layout.columns) - set(names))
+        assert got.byte_order_mark == r["line"].startswith("﻿")
+        assert got.carriage_return == r["line"].endswith("\r")
+
+
+def test_change_summary_adds_up(spark, sf001):
+    summary = {(r.kind, r.status): r.n for r in landing.upsert_change_summary(spark, sf001).collect()}
+    for kind, merged in (("enroll", landing.enroll_upsert_from_landing), ("finance", landing.finance_upsert_from_landing)):
+        total = merged(spark, sf001).count()
+        parts = {s: summary.get((kind, s), 0) for s in ("inserted", "replaced", "unchanged")}
+        assert sum(parts.values()) == total
