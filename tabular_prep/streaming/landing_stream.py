@@ -13,6 +13,7 @@ earlier one as a whole.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,16 +26,22 @@ from tabular_prep.sources.landing import parse_deliveries, rejected_lines, valid
 
 def _write_batch(output_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        deliveries = batch.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-        deliveries.write.mode("overwrite").parquet(f"{output_root}/deliveries/batch_id={batch_id}")
-        for kind, (prefix, layout) in LAYOUTS.items():
-            parsed = parse_deliveries(batch, prefix, layout)
-            valid_rows(parsed, layout).write.mode("overwrite").parquet(
-                f"{output_root}/{kind}/batch_id={batch_id}"
-            )
-            rejected_lines(parsed).write.mode("overwrite").parquet(
-                f"{output_root}/rejects/{kind}/batch_id={batch_id}"
-            )
+        # Five writes read this batch; its size is bounded by the files per
+        # trigger, so it is kept for the duration of this call.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            deliveries = batch.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+            deliveries.write.mode("overwrite").parquet(f"{output_root}/deliveries/batch_id={batch_id}")
+            for kind, (prefix, layout) in LAYOUTS.items():
+                parsed = parse_deliveries(batch, prefix, layout)
+                valid_rows(parsed, layout).write.mode("overwrite").parquet(
+                    f"{output_root}/{kind}/batch_id={batch_id}"
+                )
+                rejected_lines(parsed).write.mode("overwrite").parquet(
+                    f"{output_root}/rejects/{kind}/batch_id={batch_id}"
+                )
+        finally:
+            batch.unpersist()
 
     return write
 

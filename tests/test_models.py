@@ -148,3 +148,21 @@ def test_model_train_evaluate_rows(spark, sf001):
     assert set(rows) == {"decision_tree", "random_forest", "linear_regression"}
     assert rows["linear_regression"].rmse is not None and rows["decision_tree"].rmse is None
     assert len({r.n_test for r in rows.values()}) == 1
+
+
+def test_linear_regression_reaches_least_squares_minimum(spark, sf001):
+    import numpy as np
+
+    data = training.model_data(spark, sf001)
+    model = training.fit_linear(data)
+    rows = data.train.select(vector_as_array("features").alias("f"), "Edu_group1").collect()
+    x = np.array([r.f for r in rows])
+    y = np.array([r.Edu_group1 for r in rows], dtype=float)
+    xa = np.hstack([x, np.ones((len(x), 1))])
+    scale = np.abs(xa).max(axis=0)
+    scale[scale == 0] = 1.0
+    best, *_ = np.linalg.lstsq(xa / scale, y, rcond=None)
+    rss_min = float(((xa / scale @ best - y) ** 2).sum())
+    weights = np.append(model.coefficients.toArray(), model.intercept)
+    rss = float(((xa @ weights - y) ** 2).sum())
+    assert abs(rss - rss_min) <= 1e-6 * rss_min
