@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def select_columns(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
@@ -80,3 +81,18 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None
     if order_by:
         return df.orderBy(*order_by).limit(n)
     return df.limit(n)
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, DataType | str]) -> DataFrame:
+    """Change column types; a value that does not fit becomes NULL instead of
+    failing the job."""
+    return df.withColumns({c: F.col(f"`{c}`").try_cast(t) for c, t in types.items()})
+
+
+def sql_view(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames named in the text as ``{name}``.
+
+    The DataFrames are bound for this statement only, so nothing is added to
+    the session catalog and concurrent jobs cannot see each other's views.
+    """
+    return spark.sql(text, **tables)

@@ -152,3 +152,34 @@ def test_poisson_cdf_is_a_cdf(mean):
     cdf = poisson_cdf(mean)
     assert cdf == sorted(cdf) and cdf[-1] == pytest.approx(1.0)
     assert cdf[0] == pytest.approx(math.exp(-mean))
+
+
+def test_cast_columns_turns_misfits_into_null(spark):
+    from tabular_prep.operators.relational import cast_columns
+
+    df = spark.createDataFrame([("12", "1.5"), ("x", "2")], "a string, b string")
+    out = cast_columns(df, {"a": "int", "b": T.FloatType()}).collect()
+    assert [(r.a, r.b) for r in out] == [(12, 1.5), (None, 2.0)]
+
+
+def test_sql_view_binds_dataframes_for_one_statement(spark):
+    from tabular_prep.operators.relational import sql_view
+
+    df = spark.createDataFrame([(2009, 5), (2010, 0), (2011, 7), (None, 3)], "YEAR int, A_A_A int")
+    out = sql_view(spark, "SELECT YEAR FROM {t} WHERE YEAR >= 2010 AND A_A_A > 0", t=df)
+    assert [r.YEAR for r in out.collect()] == [2011]
+    assert "t" not in [t.name for t in spark.catalog.listTables()]
+
+
+def test_csv_scan_infers_or_takes_types(spark, scratch):
+    from tabular_prep.sources.files import csv_scan
+
+    path = f"{scratch}/in.csv"
+    with open(path, "w") as fh:
+        fh.write("DISTRICT,YEAR,TCURONON\nLake,2011,1.5\nHill,2012,\n")
+    inferred = csv_scan(spark, path)
+    assert dict(inferred.dtypes) == {"DISTRICT": "string", "YEAR": "int", "TCURONON": "double"}
+    declared = csv_scan(spark, path, T.StructType([
+        T.StructField("DISTRICT", T.StringType()), T.StructField("YEAR", T.LongType()), T.StructField("TCURONON", T.DoubleType())
+    ]))
+    assert [tuple(r) for r in declared.collect()] == [("Lake", 2011, 1.5), ("Hill", 2012, None)]

@@ -166,3 +166,14 @@ def test_linear_regression_reaches_least_squares_minimum(spark, sf001):
     weights = np.append(model.coefficients.toArray(), model.intercept)
     rss = float(((xa @ weights - y) ** 2).sum())
     assert abs(rss - rss_min) <= 1e-6 * rss_min
+
+
+def test_fit_pipeline_scores_with_its_own_encoding(spark):
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    rows = [("a" if i % 3 else "b", float(i % 10), 1 if i % 3 else 2) for i in range(300)]
+    df = spark.createDataFrame(rows, "STATE string, x double, label int")
+    layout = FeatureLayout(before=["x"], categorical="STATE", after=[])
+    model = models.fit_pipeline(df, layout, DecisionTreeClassifier(labelCol="label", maxDepth=3))
+    pred = models.predict(model, df)
+    assert pred.where(F.col("prediction") != F.col("label")).count() == 0
