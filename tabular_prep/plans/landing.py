@@ -4,7 +4,7 @@ the new rows into the latest-version panel tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_prep.operators.relational import union_all
@@ -93,6 +93,37 @@ def landing_header_report(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(*parts)
 
 
+def landing_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery of a file after its first: when the previous one came,
+    line counts of both, and whether it repeats the previous one unchanged.
+
+    Each delivery is summarised by one aggregate (line count and two XOR-ed
+    64-bit hashes of (line number, text), which do not depend on line order);
+    consecutive deliveries of a file are then compared on that one-row-per-
+    delivery table.
+    """
+    lines = read_landing(spark, folder)
+    deliveries = lines.groupBy("file_name", "arrived_at").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.bit_xor(F.xxhash64("line_no", "line")).alias("h1"),
+        F.bit_xor(F.xxhash64("line", "line_no", F.lit("second"))).alias("h2"),
+    )
+    previous = Window.partitionBy("file_name").orderBy("arrived_at")
+    compared = deliveries.select(
+        "file_name",
+        "arrived_at",
+        F.lag("arrived_at").over(previous).alias("previous_arrived_at"),
+        "n_lines",
+        F.lag("n_lines").over(previous).alias("previous_n_lines"),
+        (
+            (F.lag("n_lines").over(previous) == F.col("n_lines"))
+            & (F.lag("h1").over(previous) == F.col("h1"))
+            & (F.lag("h2").over(previous) == F.col("h2"))
+        ).alias("unchanged"),
+    )
+    return compared.where(F.col("previous_arrived_at").isNotNull())
+
+
 # ---------------------------------------------------------------------------
 # Upserts: newest load wins per PRIMARY_KEY
 # ---------------------------------------------------------------------------

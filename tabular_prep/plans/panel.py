@@ -367,3 +367,22 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each modelling row tagged 'train' or 'test' by a hash of its district-year."""
     rows = panel_model_rows(read_enroll(spark, folder), read_finance(spark, folder), keep=("DISTRICT",))
     return rows.select("DISTRICT", "YEAR", CODE, split_part(KEY, 0.7, SEED).alias("part"))
+
+
+def district_name_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """District-years (by LEAID and YEAR) whose enrolment and finance rows share
+    no DISTRICT spelling: the rows an exact-name join loses to spelling.
+
+    Each side is first reduced to its distinct spellings per district-year
+    (a set as large as the spellings of one district-year), then the two
+    sides are joined on (LEAID, YEAR).
+    """
+
+    def spellings(df: DataFrame, name: str) -> DataFrame:
+        named = df.where(F.col("DISTRICT").isNotNull() & F.col("YEAR").isNotNull())
+        return named.groupBy("LEAID", "YEAR").agg(F.array_sort(F.collect_set("DISTRICT")).alias(name))
+
+    enroll = spellings(read_enroll(spark, folder), "enroll_names")
+    finance = spellings(read_finance(spark, folder), "finance_names")
+    both = enroll.join(finance, on=["LEAID", "YEAR"], how="inner")
+    return both.where(~F.arrays_overlap("enroll_names", "finance_names"))

@@ -202,3 +202,23 @@ def test_change_summary_adds_up(spark, sf001):
         total = merged(spark, sf001).count()
         parts = {s: summary.get((kind, s), 0) for s in ("inserted", "replaced", "unchanged")}
         assert sum(parts.values()) == total
+
+
+def test_redeliveries_against_python(spark, sf001):
+    rows = [r.asDict() for r in read_landing(spark, sf001).collect()]
+    deliveries = {}
+    for r in rows:
+        deliveries.setdefault((r["file_name"], r["arrived_at"]), set()).add((r["line_no"], r["line"]))
+    by_file = {}
+    for (f, at), content in deliveries.items():
+        by_file.setdefault(f, []).append((at, content))
+    want = {}
+    for f, items in by_file.items():
+        items.sort(key=lambda x: x[0])
+        for (prev_at, prev), (at, cur) in zip(items, items[1:]):
+            want[(f, at)] = (prev_at, len(cur), len(prev), cur == prev)
+    got = {
+        (r.file_name, r.arrived_at): (r.previous_arrived_at, r.n_lines, r.previous_n_lines, r.unchanged)
+        for r in landing.landing_redeliveries(spark, sf001).collect()
+    }
+    assert got == want
