@@ -189,16 +189,24 @@ def fit_tree(data: ModelData, features: str = "features"):
     return models.decision_tree(data.train, features, CODE)
 
 
+def fit_forest(data: ModelData, features: str = "features"):
+    return models.random_forest(data.train, features, CODE, seed=SEED)
+
+
+def fit_linear(data: ModelData, features: str = "features"):
+    return models.linear_regression(data.train, features, CODE)
+
+
 def corrected_predictions(model, data: ModelData) -> DataFrame:
     """Score the test part with a tree or forest fitted on the rebalanced part.
 
     Class probabilities of trees are class frequencies in their leaves
     (averaged over the trees of a forest); after oversampling those describe
-    the rebalanced population, not the one being scored. Each class probability is therefore multiplied by that
-    class's original-to-rebalanced size ratio and renormalised (the Bayes
-    correction for a changed class prior); the prediction is the most
-    probable class, ties to the smaller code. ``probability`` holds the
-    corrected probabilities of codes 1, 2, 3.
+    the rebalanced population, not the one being scored. Each class
+    probability is therefore multiplied by that class's original-to-rebalanced
+    size ratio and renormalised (the Bayes correction for a changed class
+    prior); the prediction is the most probable class, ties to the smaller
+    code. ``probability`` holds the corrected probabilities of codes 1, 2, 3.
     """
     scored = model.transform(data.test)
     weights = F.array(*[F.lit(float(data.prior_weights.get(c, 0.0))) for c in CLASSES])
@@ -214,14 +222,6 @@ def corrected_predictions(model, data: ModelData) -> DataFrame:
     return picked.drop("probability").withColumnRenamed("__q", "probability")
 
 
-def fit_forest(data: ModelData, features: str = "features"):
-    return models.random_forest(data.train, features, CODE, seed=SEED)
-
-
-def fit_linear(data: ModelData, features: str = "features"):
-    return models.linear_regression(data.train, features, CODE)
-
-
 def _score_table(scores: dict[str, dict], keys: Mapping[str, tuple], report: Report) -> list[tuple]:
     """Rows (key columns..., n_test, accuracy) from stacked scores; logs the
     confusion matrix of every model."""
