@@ -97,15 +97,16 @@ def duplicate_key_audit(
     """Keys (all parts non-NULL) held by more than one row, with how many rows,
     distinct versions and distinct whole rows (NaN equal to NaN) they have.
 
-    The rows are hash-partitioned once by the key; the three aggregation levels
-    (whole row, version, key) all reuse that partitioning, so there is a
-    single shuffle.
+    Three aggregation levels - whole row, version, key - each combine
+    map-side before their shuffle. Partitioning by the key alone would need
+    one shuffle fewer, but would put every row of a hot key into one task;
+    here a key's rows spread by their other columns until the last level,
+    which only sees one partial count per map partition.
     """
     cols = df.columns
     keyed = df
     for k in key:
         keyed = keyed.where(_q(k).isNotNull())
-    keyed = keyed.repartition(*[_q(k) for k in key])
     rows = keyed.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("__copies"))
     versions = rows.groupBy(*[_q(k) for k in key], _q(version_col)).agg(
         F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__distinct")

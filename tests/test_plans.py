@@ -44,9 +44,15 @@ def test_flagship_scans_are_pruned_and_filtered(spark, sf0001):
     assert "ReadSchema: struct<DISTRICT:string,YEAR:int,TOTALREV:bigint>" in finance_scan
 
 
-def test_duplicate_audit_shuffles_once_per_table(spark, sf0001):
+def test_duplicate_audit_combines_before_every_shuffle(spark, sf0001):
     plan = _plan(audits.duplicate_key_audit(spark, sf0001))
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert "REPARTITION_BY_COL" not in plan
+    assert plan.count("Exchange hashpartitioning") >= 6
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = "\n".join(lines[i + 1 : i + 3])
+            assert "HashAggregate" in below and "partial_" in below
 
 
 def test_fill_means_are_one_aggregate_per_table(spark, sf0001):
