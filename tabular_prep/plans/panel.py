@@ -314,7 +314,9 @@ def unmatched_district_years(spark: SparkSession, folder: str) -> DataFrame:
     """Banded district-years (named) that no finance row matches exactly."""
     banded = label_enrolment(read_enroll(spark, folder)).where(F.col("DISTRICT").isNotNull())
     per_key = banded.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_rows"))
-    finance_keys = read_finance(spark, folder).select(*KEY)
+    # Distinct keys, combined map-side: a key repeated in many finance rows
+    # reaches the anti join once instead of piling into one task.
+    finance_keys = read_finance(spark, folder).select(*KEY).distinct()
     return per_key.join(finance_keys, on=KEY, how="left_anti")
 
 
