@@ -394,14 +394,22 @@ def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_assembly(spark: SparkSession, folder: str) -> DataFrame:
-    """The ordered feature vector of every complete modelling row, as an array."""
+    """The ordered feature vector of every complete modelling row, as an array.
+
+    One small aggregate (rows per state and completeness) gives both the state
+    encoding and the number of rows left out for missing features.
+    """
     report = Report()
     rows = panel_model_rows(read_enroll(spark, folder), read_finance(spark, folder))
-    encoding = fit_category_encoding(rows, "STATE")
     needed = BASE_LAYOUT.numeric_columns() + ["STATE", CODE]
-    complete = complete_row(rows, needed)
-    report.put("rows_left_out_for_missing_features", rows.where(~complete).count())
-    assembled = assemble_features(rows.where(complete), BASE_LAYOUT, encoding)
+    flagged = rows.withColumn("__complete", complete_row(rows, needed))
+    counts = flagged.groupBy("STATE", "__complete").agg(F.count(F.lit(1)).alias("n")).collect()
+    states: dict[str, int] = {}
+    for r in counts:
+        states[r["STATE"]] = states.get(r["STATE"], 0) + r["n"]
+    report.put("rows_left_out_for_missing_features", sum(r["n"] for r in counts if not r["__complete"]))
+    encoding = encoding_from_counts(spark, "STATE", states)
+    assembled = assemble_features(flagged.where(F.col("__complete")), BASE_LAYOUT, encoding)
     return assembled.select(vector_as_array("features").alias("features"), CODE)
 
 
