@@ -6,6 +6,8 @@ from __future__ import annotations
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabular_prep.operators.versions import latest_by_key
@@ -222,3 +224,47 @@ def test_redeliveries_against_python(spark, sf001):
         for r in landing.landing_redeliveries(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_upsert_against_python(spark, sf001):
+    table = [r.asDict() for r in read_enroll(spark, sf001).collect()]
+    delivered = [r.asDict() for r in landing.landing_rows(read_landing(spark, sf001), "enroll").collect()]
+    best = {}
+    for r in table:
+        rank = (r["LOADED_AT"], 0, "", -1)
+        if r["PRIMARY_KEY"] not in best or rank > best[r["PRIMARY_KEY"]][0]:
+            best[r["PRIMARY_KEY"]] = (rank, r)
+    for r in delivered:
+        rank = (r["LOADED_AT"], 1, r["SOURCE_FILE"], r["LINE_NO"])
+        if r["PRIMARY_KEY"] not in best or rank > best[r["PRIMARY_KEY"]][0]:
+            best[r["PRIMARY_KEY"]] = (rank, {k: v for k, v in r.items() if k != "LINE_NO"})
+    got = {r.PRIMARY_KEY: r.asDict() for r in landing.enroll_upsert_from_landing(spark, sf001).collect()}
+    assert set(got) == set(best)
+    for key, (_, row) in best.items():
+        assert got[key] == row
+
+
+# Generated field values, including commas, quotes, spaces and accents.
+_FIELD_TEXT = st.text(alphabet=st.sampled_from(list('ab ,"Zé1-')), max_size=6)
+
+
+def _encode(fields):
+    out = []
+    for f in fields:
+        if any(ch in f for ch in ',"') or f != f.strip():
+            out.append('"' + f.replace('"', '""') + '"')
+        else:
+            out.append(f)
+    return ",".join(out)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(_FIELD_TEXT, min_size=1, max_size=6))
+def test_csv_fields_round_trip(spark, fields):
+    from tabular_prep.sources.landing import WELL_FORMED, csv_fields
+
+    line = _encode(fields)
+    df = spark.createDataFrame([(line,)], "line string")
+    row = df.select(F.col("line").rlike(WELL_FORMED).alias("ok"), csv_fields(F.col("line")).alias("f")).first()
+    assert row.ok
+    assert row.f == [f if f != "" else None for f in fields]
