@@ -28,6 +28,7 @@ from tabular_prep.operators.relational import (
     filter_open_range,
     join_on_keys,
     rename_columns,
+    sql_view,
 )
 from tabular_prep.operators.sampling import (
     class_counts as count_classes,
@@ -168,9 +169,14 @@ def band_summary(joined: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+# The year-and-pupil filter with the workflow's projection, as SQL over the
+# enrolment table bound as {enroll}.
+YEAR_FILTER_SQL = f"SELECT {', '.join(ENROLL_KEPT)} FROM {{enroll}} WHERE YEAR >= 2010 AND A_A_A > 0"
+
+
 def enroll_year_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Enrolment rows from 2010 with pupils, projected to the 19 workflow columns."""
-    return year_filter(read_enroll(spark, folder)).select(*ENROLL_KEPT)
+    return sql_view(spark, YEAR_FILTER_SQL, enroll=normalise_enroll_names(read_enroll(spark, folder)))
 
 
 def enroll_mean_impute(spark: SparkSession, folder: str) -> DataFrame:
