@@ -394,3 +394,34 @@ def district_name_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     finance = spellings(read_finance(spark, folder), "finance_names")
     both = enroll.join(finance, on=["LEAID", "YEAR"], how="inner")
     return both.where(~F.arrays_overlap("enroll_names", "finance_names"))
+
+
+def normalised_name(c: str = "DISTRICT"):
+    """District name compared without regard to case, repeated or outer spaces,
+    or composed versus decomposed accents (ICU case-insensitive collation)."""
+    return F.collate(F.trim(F.regexp_replace(F.col(c), r"\s+", " ")), "UNICODE_CI")
+
+
+def name_normalised_join_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """Per band: named banded rows, how many find a finance row under the exact
+    name and under the normalised name, and the joined pairs each match gives.
+
+    Finance rows are first reduced to one count per key (exact and
+    normalised), so each banded row meets at most one row on either join.
+    """
+    banded = label_enrolment(read_enroll(spark, folder)).where(F.col("DISTRICT").isNotNull())
+    finance = read_finance(spark, folder).where(F.col("DISTRICT").isNotNull())
+    exact = finance.groupBy("DISTRICT", "YEAR").agg(F.count(F.lit(1)).alias("m_exact"))
+    loose = finance.groupBy(normalised_name().alias("__name"), "YEAR").agg(F.count(F.lit(1)).alias("m_norm"))
+    rows = (
+        banded.select(LABEL, "DISTRICT", "YEAR", normalised_name().alias("__name"))
+        .join(exact, on=["DISTRICT", "YEAR"], how="left")
+        .join(loose, on=["__name", "YEAR"], how="left")
+    )
+    return rows.groupBy(F.col(LABEL).alias("band")).agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.count("m_exact").alias("matched_exact"),
+        F.count("m_norm").alias("matched_normalised"),
+        F.coalesce(F.sum("m_exact"), F.lit(0)).cast("bigint").alias("pairs_exact"),
+        F.coalesce(F.sum("m_norm"), F.lit(0)).cast("bigint").alias("pairs_normalised"),
+    )

@@ -102,3 +102,4 @@ def test_panel_split_share(spark, sf001):
     n_keys = keys.count()
     share = keys.where("part = 'test'").count() / n_keys
     assert abs(share - 0.3) <= 5 * math.sqrt(0.21 / n_keys)
+
