@@ -47,22 +47,41 @@ def landing_rows(lines: DataFrame, kind: str) -> DataFrame:
     return valid_rows(parsed_landing(lines, kind), LAYOUTS[kind][1])
 
 
+def delivery_fingerprint(lines: DataFrame, kind: str) -> str:
+    """A name for the set of latest deliveries of ``kind`` files: the XOR of
+    64-bit hashes of (file, arrival), from one aggregate."""
+    prefix = LAYOUTS[kind][0]
+    latest = lines.where(F.col("file_name").startswith(prefix)).groupBy("file_name").agg(
+        F.max("arrived_at").alias("arrived_at")
+    )
+    value = latest.agg(F.bit_xor(F.xxhash64("file_name", "arrived_at"))).first()[0]
+    return f"{(value or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def ingest_landing(
     lines: DataFrame, kind: str, table_path: str, rejects_path: str, report: Report | None = None
-) -> None:
-    """Append valid rows to a Parquet table and bad lines to a rejects table."""
+) -> str:
+    """Add valid rows to a Parquet table and bad lines to a rejects table.
+
+    Each run writes one folder per table, ``run=<fingerprint of the deliveries>``,
+    replaced as a whole: ingesting new deliveries adds a folder, and running
+    again after a stop rewrites the same folder instead of adding its rows twice.
+    Returns the run folder name.
+    """
     report = report_to(report)
+    run = f"run={delivery_fingerprint(lines, kind)}"
     parsed = parsed_landing(lines, kind)
-    parquet_write(valid_rows(parsed, LAYOUTS[kind][1]), table_path, mode="append")
-    parquet_write(rejected_lines(parsed), rejects_path, mode="append")
-    report.put(f"{kind}_table", table_path)
-    report.put(f"{kind}_rejects", rejects_path)
+    parquet_write(valid_rows(parsed, LAYOUTS[kind][1]), f"{table_path}/{run}", mode="overwrite")
+    parquet_write(rejected_lines(parsed), f"{rejects_path}/{run}", mode="overwrite")
+    report.put(f"{kind}_table", f"{table_path}/{run}")
+    report.put(f"{kind}_rejects", f"{rejects_path}/{run}")
+    return run
 
 
 def _ingest_job(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     root = new_work_path(spark, f"{kind}_ingest")
     ingest_landing(read_landing(spark, folder), kind, f"{root}/rows", f"{root}/rejects")
-    return read_saved_table(spark, f"{root}/rows")
+    return read_saved_table(spark, f"{root}/rows").drop("run")
 
 
 def enroll_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -268,3 +268,12 @@ def test_csv_fields_round_trip(spark, fields):
     row = df.select(F.col("line").rlike(WELL_FORMED).alias("ok"), csv_fields(F.col("line")).alias("f")).first()
     assert row.ok
     assert row.f == [f if f != "" else None for f in fields]
+
+
+def test_ingest_rerun_rewrites_its_own_run(spark, sf0001, scratch):
+    lines = read_landing(spark, sf0001)
+    first = landing.ingest_landing(lines, "enroll", f"{scratch}/rows", f"{scratch}/rejects")
+    again = landing.ingest_landing(lines, "enroll", f"{scratch}/rows", f"{scratch}/rejects")
+    assert first == again
+    stored = spark.read.parquet(f"{scratch}/rows").drop("run")
+    assert stored.count() == landing.landing_rows(lines, "enroll").count()
