@@ -34,3 +34,43 @@ def test_normalised_join_gain_against_python(spark, sf001):
         for r in panel.name_normalised_join_gain(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_built_table_rows_come_from_the_unbalanced_table(spark, sf0001):
+    from collections import Counter
+
+    built = Counter(tuple(r) for r in panel.modelling_table_build(spark, sf0001).collect())
+    plain = Counter(tuple(r) for r in panel.modelling_table_unbalanced(spark, sf0001).collect())
+    assert set(built) <= set(plain)
+    band = panel.MODEL_TABLE_COLUMNS.index("Edu_group")
+    assert {k: v for k, v in built.items() if k[band] == "LOW"} == {k: v for k, v in plain.items() if k[band] == "LOW"}
+
+
+def test_high_band_oversample_laws(spark, sf001):
+    import math
+
+    banded = panel.enrolment_band(spark, sf001)
+    counts = {r.Edu_group: r.n for r in panel.class_counts(spark, sf001).collect()}
+    n, f = counts["HIGH"], counts["LOW"] / counts["HIGH"]
+    sample = panel.poisson_oversample(spark, sf001)
+    rows = [tuple(r) for r in sample.collect()]
+    high = {tuple(r) for r in banded.where("Edu_group = 'HIGH'").collect()}
+    assert set(rows) <= high
+    assert abs(len(rows) - f * n) <= 5 * math.sqrt(f * n)
+    assert abs(len(set(rows)) - n * (1 - math.exp(-f))) <= 5 * math.sqrt(n)
+    assert sorted(rows, key=repr) == sorted((tuple(r) for r in panel.poisson_oversample(spark, sf001).collect()), key=repr)
+
+
+def test_schema_report_matches_stored_files(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from tabular_prep.plans import audits
+
+    rows = {(r.table_name, r.position): r for r in audits.schema_report(spark, sf001).collect()}
+    for table in ("enroll_districts", "finance_districts"):
+        schema = pq.read_schema(f"{sf001}/{table}.parquet")
+        for i, field in enumerate(schema):
+            r = rows[(table, i + 1)]
+            assert r.column_name == field.name and r.nullable == field.nullable
+    assert rows[("enroll_districts", 24)].data_type == "timestamp"
+    assert rows[("finance_districts", 14)].data_type == "double"
