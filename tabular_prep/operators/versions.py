@@ -39,14 +39,23 @@ def merge_latest(
 ) -> DataFrame:
     """Upsert: one row per key of either side, the greatest version winning.
 
-    On equal versions an incoming row beats a current one, then the greater
+    ``current`` holds one row per key (a latest-version table). On equal
+    versions an incoming row beats a current one, then the greater
     tie-breaker values of the incoming side win. The result has the current
     side's columns; running it again with the same input changes nothing, and
     the order in which deliveries are merged does not matter.
+
+    Only keys that occur in ``incoming`` are decided again. Current rows of
+    other keys pass through an anti join against the delivered keys - a small
+    side Spark broadcasts once it has measured it - so a delivery does not
+    reshuffle the whole table.
     """
     cols = current.columns
     tb = list(tie_breakers_incoming)
-    cur = current.select(
+    touched = incoming.select(*[_q(k) for k in key]).distinct()
+    untouched = current.join(touched, on=list(key), how="left_anti")
+    affected = current.join(touched, on=list(key), how="left_semi")
+    cur = affected.select(
         *[_q(c) for c in cols],
         F.lit(0).alias("__side"),
         *[F.lit(None).cast(incoming.schema[t].dataType).alias(f"__tb{i}") for i, t in enumerate(tb)],
@@ -58,7 +67,8 @@ def merge_latest(
     )
     order = F.struct(_q(version_col), F.col("__side"), *[F.col(f"__tb{i}") for i in range(len(tb))])
     both = cur.unionByName(inc).withColumn("__order", order)
-    return latest_by_key(both, key, F.col("__order")).select(*[_q(c) for c in cols])
+    decided = latest_by_key(both, key, F.col("__order")).select(*[_q(c) for c in cols])
+    return untouched.select(*[_q(c) for c in cols]).unionByName(decided)
 
 
 def merge_outcome(

@@ -188,14 +188,15 @@ def upsert_table(
     newest one that has a success marker. The merge writes the next version
     (overwriting a half-written one left by a stop), so the table is replaced
     as a whole and a rerun with the same deliveries writes the same rows.
-    ``initial`` seeds the table when it has no version yet.
+    ``initial`` seeds the table when it has no version yet; its rows are
+    first reduced to the latest version of every key.
     """
     report = report_to(report)
     versions = _versions(spark, table_root)
     if versions:
         current = spark.read.parquet(f"{table_root}/v={versions[-1]:06d}")
     elif initial is not None:
-        current = initial
+        current = latest_by_key(initial, ["PRIMARY_KEY"], ["LOADED_AT"])
     else:
         raise FileNotFoundError(f"no table version under {table_root} and no initial rows given")
     nxt = (versions[-1] + 1) if versions else 1
