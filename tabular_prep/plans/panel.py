@@ -425,3 +425,27 @@ def name_normalised_join_gain(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sum("m_exact"), F.lit(0)).cast("bigint").alias("pairs_exact"),
         F.coalesce(F.sum("m_norm"), F.lit(0)).cast("bigint").alias("pairs_normalised"),
     )
+
+
+def band_share_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per enrolment STATE and YEAR: banded district-years, the share in each
+    band and the mean grade 9-12 share, to follow the bands over time.
+
+    One aggregation with one counter per band, combined map-side, so a state
+    holding a large share of rows is reduced before the shuffle.
+    """
+    banded = label_enrolment(read_enroll(spark, folder))
+    n = F.count(F.lit(1))
+    shares = [F.count_if(F.col(LABEL) == F.lit(b)) for b in BAND_LABELS]
+    agg = banded.groupBy("STATE", "YEAR").agg(
+        n.alias("n"),
+        *[c.alias(f"n_{b.lower()}") for c, b in zip(shares, BAND_LABELS)],
+        F.avg("high_prop").alias("mean_high_prop"),
+    )
+    return agg.select(
+        "STATE",
+        "YEAR",
+        "n",
+        *[(F.col(f"n_{b.lower()}") / F.col("n")).alias(f"share_{b.lower()}") for b in BAND_LABELS],
+        "mean_high_prop",
+    )
