@@ -449,3 +449,26 @@ def band_share_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
         *[(F.col(f"n_{b.lower()}") / F.col("n")).alias(f"share_{b.lower()}") for b in BAND_LABELS],
         "mean_high_prop",
     )
+
+
+def _ratio_of_sums(num: str, den: str):
+    """sum(num) / sum(den) over rows where both are present; NULL if the
+    denominator sums to zero."""
+    both = F.col(num).isNotNull() & F.col(den).isNotNull()
+    top = F.sum(F.when(both, F.col(num).cast("double")))
+    bottom = F.sum(F.when(both, F.col(den).cast("double")))
+    return F.try_divide(top, bottom)
+
+
+def band_finance_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per band of the joined panel: rows, revenue per enrolled pupil, the
+    federal and local shares of revenue, and the instruction share of
+    spending, each a ratio of sums so large districts weigh by their size."""
+    rows = panel_model_rows(read_enroll(spark, folder), read_finance(spark, folder))
+    return rows.groupBy(F.col(LABEL).alias("band")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        _ratio_of_sums("TOTALREV", "ENROLL").alias("revenue_per_pupil"),
+        _ratio_of_sums("TFEDREV", "TOTALREV").alias("federal_share"),
+        _ratio_of_sums("TLOCREV", "TOTALREV").alias("local_share"),
+        _ratio_of_sums("TCURINST", "TOTALEXP").alias("instruction_share"),
+    )
