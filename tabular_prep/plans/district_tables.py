@@ -19,6 +19,9 @@ GRADES = [f"G{g:02d}_A_A" for g in range(1, 13)]
 # Pupil counts filled with their mean before labelling.
 ENROLL_FILLED = ["A_A_A", "KG_A_A"] + GRADES + ["G01_G08_A_A", "G09_G12_A_A"]
 
+# Every pupil-count column of the enrolment table, in stored order.
+ENROLL_COUNTS = ["A_A_A", "PK_A_A", "KG_A_A"] + GRADES + ["G01_G08_A_A", "G09_G12_A_A"]
+
 # The enrolment projection the workflow keeps after the year filter, in order.
 ENROLL_KEPT = ["DISTRICT", "YEAR", "A_A_A", "KG_A_A", "G01_G08_A_A"] + GRADES + ["G09_G12_A_A", "PK_A_A"]
 

@@ -88,3 +88,24 @@ def test_modelling_table_reload_keeps_rows_and_schema(spark, sf0001):
     low_unbalanced = panel.modelling_table_unbalanced(spark, sf0001).where("Edu_group = 'LOW'").count()
     assert low_built == low_unbalanced
     assert sorted(map(tuple, built.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
+
+
+def test_restatement_changes_against_python(spark, sf001):
+    from tabular_prep.plans.district_tables import ENROLL_COUNTS, read_enroll
+
+    loads = {}
+    for r in read_enroll(spark, sf001).collect():
+        loads.setdefault(r.PRIMARY_KEY, {})[r.LOADED_AT] = r
+    want = {}
+    for key, versions in loads.items():
+        if len(versions) < 2:
+            continue
+        times = sorted(versions, reverse=True)
+        now, before = versions[times[0]], versions[times[1]]
+        changed = [c for c in ENROLL_COUNTS if now[c] != before[c]]
+        want[key] = (times[1], times[0], changed, before.A_A_A, now.A_A_A)
+    got = {
+        r.PRIMARY_KEY: (r.previous_loaded_at, r.loaded_at, r.changed_columns, r.previous_pupils, r.pupils)
+        for r in audits.restatement_changes(spark, sf001).collect()
+    }
+    assert got == want
