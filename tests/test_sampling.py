@@ -86,7 +86,7 @@ def test_split_keeps_keys_together_and_ignores_partitioning(spark):
     assert {r.k for r in tr2.collect()} == tr
 
 
-def test_panel_rebalance_matches_contract_tolerance(spark, sf001):
+def test_panel_rebalance_sizes_within_tolerance(spark, sf001):
     banded = panel.enrolment_band(spark, sf001)
     before = {r.Edu_group: r.n for r in class_counts(banded, "Edu_group").collect()}
     after = {r.Edu_group: r.n for r in class_counts(panel.class_rebalance(spark, sf001), "Edu_group").collect()}
