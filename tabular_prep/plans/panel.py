@@ -18,7 +18,7 @@ panel tables as Parquet, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_prep.functions.expressions import band, is_digits, ordinal_encode, ratio, regex_extract
@@ -472,3 +472,24 @@ def band_finance_profile(spark: SparkSession, folder: str) -> DataFrame:
         _ratio_of_sums("TLOCREV", "TOTALREV").alias("local_share"),
         _ratio_of_sums("TCURINST", "TOTALEXP").alias("instruction_share"),
     )
+
+
+def band_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How districts move between bands from one school year to the next:
+    rows (from_band, to_band, n) over consecutive years of the same LEAID.
+
+    Each district-year is first reduced to the band of its latest load (ties
+    between rows of one load go to the greater band name; one aggregate,
+    combined map-side), so the per-district window sees at most one row per
+    year.
+    """
+    banded = label_enrolment(read_enroll(spark, folder))
+    latest_first = F.struct(F.col("LOADED_AT"), F.col(LABEL))
+    yearly = banded.groupBy("LEAID", "YEAR").agg(F.max_by(LABEL, latest_first).alias("band"))
+    by_year = Window.partitionBy("LEAID").orderBy("YEAR")
+    moves = yearly.select(
+        F.lag("band").over(by_year).alias("from_band"),
+        F.col("band").alias("to_band"),
+        (F.col("YEAR") - F.lag("YEAR").over(by_year)).alias("gap"),
+    )
+    return moves.where(F.col("gap") == 1).groupBy("from_band", "to_band").agg(F.count(F.lit(1)).alias("n"))

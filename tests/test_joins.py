@@ -74,3 +74,18 @@ def test_schema_report_matches_stored_files(spark, sf001):
             assert r.column_name == field.name and r.nullable == field.nullable
     assert rows[("enroll_districts", 24)].data_type == "timestamp"
     assert rows[("finance_districts", 14)].data_type == "double"
+
+
+def test_band_transitions_against_python(spark, sf001):
+    latest = {}
+    for r in panel.label_enrolment(panel.read_enroll(spark, sf001)).collect():
+        key = (r.LEAID, r.YEAR)
+        if key not in latest or (r.LOADED_AT, r.Edu_group) > latest[key]:
+            latest[key] = (r.LOADED_AT, r.Edu_group)
+    want = {}
+    for (leaid, year), (_, band) in latest.items():
+        before = latest.get((leaid, year - 1))
+        if before is not None:
+            want[(before[1], band)] = want.get((before[1], band), 0) + 1
+    got = {(r.from_band, r.to_band): r.n for r in panel.band_transitions(spark, sf001).collect()}
+    assert got == want
