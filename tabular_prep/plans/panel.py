@@ -493,3 +493,31 @@ def band_transitions(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("YEAR") - F.lag("YEAR").over(by_year)).alias("gap"),
     )
     return moves.where(F.col("gap") == 1).groupBy("from_band", "to_band").agg(F.count(F.lit(1)).alias("n"))
+
+
+def panel_join_by_leaid(spark: SparkSession, folder: str) -> DataFrame:
+    """Per band: banded rows, how many find a finance row by exact district
+    name and by district id (LEAID) in the same year, and the joined pairs
+    each key gives - to choose the key of the modelling table.
+
+    Finance rows are first reduced to one count per key, so each banded row
+    meets at most one row on either join.
+    """
+    banded = label_enrolment(read_enroll(spark, folder))
+    finance = read_finance(spark, folder)
+    by_name = finance.where(F.col("DISTRICT").isNotNull()).groupBy("DISTRICT", "YEAR").agg(
+        F.count(F.lit(1)).alias("m_name")
+    )
+    by_id = finance.groupBy("LEAID", "YEAR").agg(F.count(F.lit(1)).alias("m_id"))
+    rows = (
+        banded.select(LABEL, "DISTRICT", "LEAID", "YEAR")
+        .join(by_name, on=["DISTRICT", "YEAR"], how="left")
+        .join(by_id, on=["LEAID", "YEAR"], how="left")
+    )
+    return rows.groupBy(F.col(LABEL).alias("band")).agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.count("m_name").alias("matched_by_name"),
+        F.count("m_id").alias("matched_by_leaid"),
+        F.coalesce(F.sum("m_name"), F.lit(0)).cast("bigint").alias("pairs_by_name"),
+        F.coalesce(F.sum("m_id"), F.lit(0)).cast("bigint").alias("pairs_by_leaid"),
+    )

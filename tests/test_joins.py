@@ -89,3 +89,28 @@ def test_band_transitions_against_python(spark, sf001):
             want[(before[1], band)] = want.get((before[1], band), 0) + 1
     got = {(r.from_band, r.to_band): r.n for r in panel.band_transitions(spark, sf001).collect()}
     assert got == want
+
+
+def test_join_by_leaid_against_python(spark, sf001):
+    banded = panel.label_enrolment(panel.read_enroll(spark, sf001)).select("Edu_group", "DISTRICT", "LEAID", "YEAR").collect()
+    finance = panel.read_finance(spark, sf001).select("DISTRICT", "LEAID", "YEAR").collect()
+    by_name, by_id = {}, {}
+    for r in finance:
+        if r.DISTRICT is not None:
+            by_name[(r.DISTRICT, r.YEAR)] = by_name.get((r.DISTRICT, r.YEAR), 0) + 1
+        by_id[(r.LEAID, r.YEAR)] = by_id.get((r.LEAID, r.YEAR), 0) + 1
+    want = {}
+    for r in banded:
+        w = want.setdefault(r.Edu_group, [0, 0, 0, 0, 0])
+        a = by_name.get((r.DISTRICT, r.YEAR), 0) if r.DISTRICT is not None else 0
+        b = by_id.get((r.LEAID, r.YEAR), 0)
+        w[0] += 1
+        w[1] += a > 0
+        w[2] += b > 0
+        w[3] += a
+        w[4] += b
+    got = {
+        r.band: [r.labelled, r.matched_by_name, r.matched_by_leaid, r.pairs_by_name, r.pairs_by_leaid]
+        for r in panel.panel_join_by_leaid(spark, sf001).collect()
+    }
+    assert got == want
