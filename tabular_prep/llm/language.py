@@ -105,13 +105,14 @@ def fit(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", sam
         return pa.array([row.tobytes() for m in _matrices(texts) for row in m.astype(np.uint16)], pa.binary())
 
     names, centres, language = sorted(sizes), [], []
+    shares = F.create_map(*[F.lit(x) for name in names for x in (name, int(min(1.0, sample / sizes[name]) * (1 << 30)))])
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < shares[F.col("lang")]) if names else rows
+    found: dict[str, list] = {}
+    for name, vector in chosen.select("lang", packed("text")).limit(2 * sample * len(names)).collect():
+        found.setdefault(name, []).append(np.frombuffer(vector, np.uint16))
     for i, name in enumerate(names):
-        share = min(1.0, sample / sizes[name])
-        chosen = rows.where((F.col("lang") == name) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))))
-        found = chosen.select(packed("text")).limit(2 * sample).collect()
-        matrix = np.array([np.frombuffer(r[0], np.uint16) for r in found], np.float32).reshape(-1, BINS)
-        if len(matrix):
-            own = cluster(unit(np.log1p(matrix) * weights), CENTROIDS)
+        if name in found:
+            own = cluster(unit(np.log1p(np.array(found[name], np.float32)) * weights), CENTROIDS)
             centres.append(own)
             language += [i] * len(own)
     stacked = np.vstack(centres) if centres else np.zeros((0, BINS))

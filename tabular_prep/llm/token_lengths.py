@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabular_prep.llm.bpe import read_ranks
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BLOCK = 4096
+BLOCK = 512
 
 
 @lru_cache(maxsize=1)
@@ -57,9 +57,10 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     the corpus total. An empty corpus has no rows.
 
     Sums run within blocks of ``BLOCK`` lengths and over the block totals, so no
-    task holds more than one block or one row for each.
+    task holds more than one block or one row for each. The histogram is stored
+    first, since both need it.
     """
-    counted = histogram.select(
+    counted = histogram.checkpoint().select(
         "n_tokens", "n_docs", (F.col("n_tokens") * F.col("n_docs")).alias("tokens"), F.floor(F.col("n_tokens") / BLOCK).alias("block")
     )
     blocks = counted.groupBy("block").agg(F.sum("n_docs").alias("block_docs"), F.sum("tokens").alias("block_tokens"))
