@@ -1,29 +1 @@
-"""Column expressions and small numeric helpers."""
-
-from tabular_prep.functions.expressions import (
-    band,
-    is_digits,
-    is_missing,
-    keyed_uniform,
-    nan_to_null,
-    null_unless,
-    ordinal_encode,
-    poisson_cdf,
-    poisson_count,
-    ratio,
-    regex_extract,
-)
-
-__all__ = [
-    "band",
-    "is_digits",
-    "is_missing",
-    "keyed_uniform",
-    "nan_to_null",
-    "null_unless",
-    "ordinal_encode",
-    "poisson_cdf",
-    "poisson_count",
-    "ratio",
-    "regex_extract",
-]
+"""Column expressions that stay inside Spark's generated code, and small statistics."""

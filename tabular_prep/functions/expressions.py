@@ -55,11 +55,6 @@ def is_digits(c: ColumnOrName) -> Column:
     return F.coalesce(_col(c).cast("string").rlike(r"\A\p{Nd}+\z"), F.lit(False))
 
 
-def null_unless(c: ColumnOrName, condition: Column) -> Column:
-    """The value where the condition holds, otherwise NULL."""
-    return F.when(condition, _col(c))
-
-
 def regex_extract(c: ColumnOrName, pattern: str, group: int) -> Column:
     """Capture group of the first match; '' without a match, NULL on NULL."""
     return F.regexp_extract(_col(c).cast("string"), pattern, group)

@@ -7,10 +7,10 @@ by Spark, and only one number per feature arrives here.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 _EPS = 1e-15
 _TINY = 1e-300
-_MAX_ITER = 1_000_000
 
 
 def _log_prefactor(a: float, x: float) -> float:
@@ -22,7 +22,7 @@ def _lower_series(a: float, x: float) -> float:
     term = 1.0 / a
     total = term
     denom = a
-    for _ in range(_MAX_ITER):
+    while True:
         denom += 1.0
         term *= x / denom
         total += term
@@ -37,7 +37,7 @@ def _upper_fraction(a: float, x: float) -> float:
     c = 1.0 / _TINY
     d = 1.0 / b
     h = d
-    for i in range(1, _MAX_ITER):
+    for i in count(1):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b

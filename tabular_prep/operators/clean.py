@@ -64,9 +64,3 @@ def mask_digit_values(df: DataFrame, col: str) -> DataFrame:
     """Set values that are only decimal digits to NULL; the rows stay."""
     c = F.col(col)
     return df.withColumn(col, F.when(~is_digits(c), c))
-
-
-def keep_digit_values(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Copy the value into ``out`` only where it is all decimal digits (as text)."""
-    c = F.col(col).cast("string")
-    return df.withColumn(out, F.when(is_digits(c), c))

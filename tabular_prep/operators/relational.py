@@ -15,40 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
-def select_columns(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    return df.select(*cols)
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename the columns that exist; names missing from ``df`` are ignored."""
     present = {old: new for old, new in mapping.items() if old in df.columns}
     return df.withColumnsRenamed(present) if present else df
 
 
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add columns, or replace those of the same name, in one projection."""
-    return df.withColumns(dict(exprs))
-
-
-def filter_rows(df: DataFrame, condition: Column) -> DataFrame:
-    """Keep rows where the condition is true; NULL counts as false."""
-    return df.where(condition)
-
-
 def filter_open_range(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
     """Keep ``lo < col < hi``; both ends, NULL and NaN are excluded."""
     c = F.col(col)
     return df.where((c > F.lit(lo)) & (c < F.lit(hi)) & ~F.isnan(c.cast("double")))
 
 
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    return df.where(F.col(col) == F.lit(value))
-
-
 def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with NULL, or NaN in a floating-point column, in any of ``cols``."""
     return df.dropna(how="any", subset=list(cols) if cols is not None else None)
@@ -71,10 +49,6 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, dfs)
 
 
-def sort_rows(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    return df.orderBy(*cols)
-
-
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None = None) -> DataFrame:
     """The first ``n`` rows; with ``order_by`` a repeatable top-n, planned as a
     bounded per-partition top-n rather than a full sort."""

@@ -10,7 +10,7 @@ hash of the key (repeatable under any partitioning and in other engines).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,18 +56,21 @@ def _draw(seed: int, key: Sequence[str] | None, purpose: str = "sample") -> Colu
     return F.rand(seed)
 
 
-def _emit_copies(df: DataFrame, copies: Column) -> DataFrame:
-    """Emit each row ``copies`` times (0 drops it), as one generator step."""
-    tmp = "__copy"
-    return df.withColumn(tmp, F.explode(F.array_repeat(F.lit(True), copies))).drop(tmp)
+def _emit_copies(df: DataFrame, draw: Column, copies: Callable[[Column], Column]) -> DataFrame:
+    """Emit each row ``copies(u)`` times (0 drops it), ``u`` being the row's uniform draw.
+
+    The draw is a column of its own, made before it is read: inside the
+    expression that counts CDF values Spark would draw anew for every value."""
+    drawn = df.withColumn("__u", draw)
+    repeated = F.explode(F.array_repeat(F.lit(True), copies(F.col("__u"))))
+    return drawn.withColumn("__copy", repeated).drop("__copy", "__u")
 
 
 def sample_with_replacement(
     df: DataFrame, fraction: float, seed: int = 1, key: Sequence[str] | None = None
 ) -> DataFrame:
     """Each row appears k ~ Poisson(fraction) times, independently; fraction may exceed 1."""
-    u = _draw(seed, key)
-    return _emit_copies(df, poisson_count(u, cdf_literal(fraction)))
+    return _emit_copies(df, _draw(seed, key), lambda u: poisson_count(u, cdf_literal(fraction)))
 
 
 def rebalance_means(counts: Mapping, target) -> dict:
@@ -107,12 +110,15 @@ def rebalance_classes(
         return df
     means = rebalance_means(counts, target)
     report.put("rebalance_means", means)
-    u = _draw(seed, key)
     lab = F.col(label)
-    copies = F.when(lab == F.lit(target), F.lit(1))
-    for cls, mean in means.items():
-        copies = copies.when(lab == F.lit(cls), poisson_count(u, cdf_literal(mean)))
-    return _emit_copies(df, copies.otherwise(F.lit(1)))
+
+    def copies(u: Column) -> Column:
+        n = F.when(lab == F.lit(target), F.lit(1))
+        for cls, mean in means.items():
+            n = n.when(lab == F.lit(cls), poisson_count(u, cdf_literal(mean)))
+        return n.otherwise(F.lit(1))
+
+    return _emit_copies(df, _draw(seed, key), copies)
 
 
 def split_part(

@@ -102,18 +102,21 @@ def merge_outcome(
 
 
 def duplicate_key_audit(
-    df: DataFrame, key: Sequence[str], version_col: str, table_name: str
+    df: DataFrame, key: Sequence[str], version_col: str, table_name: str, identity: Sequence[str] | None = None
 ) -> DataFrame:
     """Keys (all parts non-NULL) held by more than one row, with how many rows,
     distinct versions and distinct whole rows (NaN equal to NaN) they have.
 
+    ``identity`` names columns whose values tell different rows apart; where a
+    table has such columns, only they and the key are read and shuffled.
+
     Three aggregation levels - whole row, version, key - each combine
     map-side before their shuffle. Partitioning by the key alone would need
     one shuffle fewer, but would put every row of a hot key into one task;
     here a key's rows spread by their other columns until the last level,
     which only sees one partial count per map partition.
     """
-    cols = df.columns
+    cols = df.columns if identity is None else list(dict.fromkeys([*key, version_col, *identity]))
     keyed = df
     for k in key:
         keyed = keyed.where(_q(k).isNotNull())

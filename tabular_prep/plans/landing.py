@@ -4,6 +4,8 @@ the new rows into the latest-version panel tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,12 +14,13 @@ from tabular_prep.operators.versions import latest_by_key, merge_latest, merge_o
 from tabular_prep.plans.district_tables import (
     ENROLL_SCHEMA,
     FINANCE_SCHEMA,
+    LANDING_SCHEMA,
     read_enroll,
     read_finance,
     read_landing,
 )
 from tabular_prep.session import Report, new_work_path, report_to
-from tabular_prep.sources.files import parquet_write, read_saved_table
+from tabular_prep.sources.files import parquet_write, path_exists
 from tabular_prep.sources.landing import CsvLayout, header_report, parse_deliveries, rejected_lines, valid_rows
 
 ENROLL_PREFIX = "landing/enroll/"
@@ -47,41 +50,94 @@ def landing_rows(lines: DataFrame, kind: str) -> DataFrame:
     return valid_rows(parsed_landing(lines, kind), LAYOUTS[kind][1])
 
 
-def delivery_fingerprint(lines: DataFrame, kind: str) -> str:
-    """A name for the set of latest deliveries of ``kind`` files: the XOR of
-    64-bit hashes of (file, arrival), from one aggregate."""
-    prefix = LAYOUTS[kind][0]
-    latest = lines.where(F.col("file_name").startswith(prefix)).groupBy("file_name").agg(
-        F.max("arrived_at").alias("arrived_at")
-    )
-    value = latest.agg(F.bit_xor(F.xxhash64("file_name", "arrived_at"))).first()[0]
-    return f"{(value or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+def _deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name, arrived_at, run): the newest delivery of every file that a
+    completed run has taken."""
+    if not path_exists(spark, f"{root}/deliveries"):
+        return spark.createDataFrame([], "file_name string, arrived_at timestamp, run string")
+    taken = spark.read.parquet(f"{root}/deliveries")
+    newest = taken.groupBy("file_name").agg(F.max(F.struct("arrived_at", "run")).alias("newest"))
+    return newest.select("file_name", "newest.arrived_at", "newest.run")
 
 
-def ingest_landing(
-    lines: DataFrame, kind: str, table_path: str, rejects_path: str, report: Report | None = None
-) -> str:
-    """Add valid rows to a Parquet table and bad lines to a rejects table.
+def ingest_landing(lines: DataFrame, kind: str, root: str) -> str | None:
+    """Take the newest delivery of every ``kind`` file that has arrived since the
+    runs before, and store its parsed lines under ``root``.
 
-    Each run writes one folder per table, ``run=<fingerprint of the deliveries>``,
-    replaced as a whole: ingesting new deliveries adds a folder, and running
-    again after a stop rewrites the same folder instead of adding its rows twice.
-    Returns the run folder name.
+    Every run adds a folder of lines, valid ones and rejects apart, and then one
+    that lists its deliveries. Only lines of listed runs count, and of each file
+    only those of its newest delivery; so a new delivery replaces an old one, a
+    run that stopped midway leaves nothing behind that is read, and running
+    again without new arrivals stores nothing. Each line is parsed once.
+    Returns the run's name, or None if there was nothing new.
     """
-    report = report_to(report)
-    run = f"run={delivery_fingerprint(lines, kind)}"
-    parsed = parsed_landing(lines, kind)
-    parquet_write(valid_rows(parsed, LAYOUTS[kind][1]), f"{table_path}/{run}", mode="overwrite")
-    parquet_write(rejected_lines(parsed), f"{rejects_path}/{run}", mode="overwrite")
-    report.put(f"{kind}_table", f"{table_path}/{run}")
-    report.put(f"{kind}_rejects", f"{rejects_path}/{run}")
+    spark = lines.sparkSession
+    prefix, layout = LAYOUTS[kind]
+    arrived = lines.where(F.col("file_name").startswith(prefix)).groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    known = _deliveries(spark, root).select("file_name", F.col("arrived_at").alias("before"))
+    new = arrived.join(known, "file_name", "left").where(F.col("before").isNull() | (F.col("arrived_at") > F.col("before"))).drop("before")
+    new = new.checkpoint()
+    if new.isEmpty():
+        return None
+    run = uuid.uuid4().hex
+    fresh = lines.join(new, ["file_name", "arrived_at"], "left_semi")
+    parsed = parse_deliveries(fresh, prefix, layout).where(~F.col("blank"))
+    stored = parsed.withColumns({"run": F.lit(run), "rejected": F.col("reason").isNotNull()})
+    parquet_write(stored, f"{root}/lines/{run}", partition_by=["rejected"])
+    # One file, so that the list appears whole or not at all.
+    new.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{root}/deliveries")
     return run
 
 
+def stored_landing(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Parsed lines of the newest stored delivery of every file."""
+    if not path_exists(spark, f"{root}/deliveries"):
+        return parsed_landing(spark.createDataFrame([], LANDING_SCHEMA), kind)
+    runs = [r["run"] for r in spark.read.parquet(f"{root}/deliveries").select("run").distinct().collect()]
+    stored = union_all(*[spark.read.parquet(f"{root}/lines/{run}") for run in runs])
+    return stored.join(_deliveries(spark, root), ["file_name", "arrived_at", "run"], "left_semi").drop("run", "rejected")
+
+
+def stored_rows(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    return valid_rows(stored_landing(spark, root, kind), LAYOUTS[kind][1])
+
+
+def stored_rejects(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    return rejected_lines(stored_landing(spark, root, kind))
+
+
 def _ingest_job(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     root = new_work_path(spark, f"{kind}_ingest")
-    ingest_landing(read_landing(spark, folder), kind, f"{root}/rows", f"{root}/rejects")
-    return read_saved_table(spark, f"{root}/rows").drop("run")
+    ingest_landing(read_landing(spark, folder), kind, root)
+    return stored_rows(spark, root, kind)
+
+
+def landing_incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """One ingest run for every calendar quarter with arrivals, each on the
+    tables the run before left: deliveries that arrived, rows added and
+    replaced, and what is stored afterwards, per kind."""
+    lines = read_landing(spark, folder)
+    root = new_work_path(spark, "incremental_ingest")
+    quarter = F.to_date(F.date_trunc("quarter", "arrived_at"))
+    arrivals = lines.select(quarter.alias("quarter"), "file_name", "arrived_at").distinct()
+    counts = [F.count_if(F.col("file_name").startswith(prefix)).alias(kind) for kind, (prefix, _) in LAYOUTS.items()]
+    totals = {kind: (0, 0) for kind in LAYOUTS}
+    report = []
+    for row in arrivals.groupBy("quarter").agg(*counts).orderBy("quarter").collect():
+        for kind in LAYOUTS:
+            added, (before, rejects) = 0, totals[kind]
+            after = before
+            if row[kind]:
+                place = f"{root}/{kind}"
+                run = ingest_landing(lines.where(quarter == F.lit(row["quarter"])), kind, place)
+                found = stored_landing(spark, place, kind).groupBy(F.col("reason").isNull().alias("valid")).count().collect()
+                sizes = {r["valid"]: r["count"] for r in found}
+                after, rejects = sizes.get(True, 0), sizes.get(False, 0)
+                added = spark.read.parquet(f"{place}/lines/{run}").where(~F.col("rejected")).count() if run else 0
+            totals[kind] = (after, rejects)
+            report.append((row["quarter"], kind, row[kind], added, before + added - after, after, rejects))
+    columns = "quarter_start date, kind string, deliveries bigint, rows_added bigint, rows_removed bigint, rows_stored bigint, rejects_stored bigint"
+    return spark.createDataFrame(report, columns)
 
 
 def enroll_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:

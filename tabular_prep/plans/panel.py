@@ -140,14 +140,9 @@ def panel_model_rows(
     enroll: DataFrame,
     finance: DataFrame,
     keep: tuple[str, ...] = (),
-    rebalance: bool = False,
-    report: Report | None = None,
 ) -> DataFrame:
-    """Raw tables to modelling rows (steps 1-8); one mean aggregate per table."""
-    labelled = label_enrolment(enroll)
-    if rebalance:
-        labelled = rebalance_bands(labelled, report)
-    return modelling_rows(join_panel(labelled, fill_finance(finance)), keep)
+    """Raw tables to modelling rows, without rebalancing; one mean aggregate per table."""
+    return modelling_rows(join_panel(label_enrolment(enroll), fill_finance(finance)), keep)
 
 
 def rebalance_bands(labelled: DataFrame, report: Report | None = None, seed: int = SEED) -> DataFrame:
@@ -157,13 +152,43 @@ def rebalance_bands(labelled: DataFrame, report: Report | None = None, seed: int
     return out
 
 
-def band_summary(joined: DataFrame) -> DataFrame:
-    return joined.groupBy(F.col(LABEL).alias("band")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.col("TOTALREV").cast("bigint")).cast("bigint").alias("total_revenue"),
+def paired_sums(labelled: DataFrame, finance: DataFrame, by: list[str], sums: dict) -> DataFrame:
+    """Counts and sums over the joined panel without building its pairs.
+
+    Both sides are reduced per (DISTRICT, YEAR) first: an enrolment group of n
+    rows meets each of m finance rows n times, so n * m rows and n times the
+    finance sums. ``by`` names enrolment columns; ``sums`` maps names to
+    expressions over finance rows. A key with very many rows on both sides
+    costs no more than any other.
+    """
+    left = labelled.where(F.col("DISTRICT").isNotNull()).groupBy(*KEY, *by).agg(F.count("*").alias("__n"))
+    right = finance.groupBy(*KEY).agg(F.count("*").alias("__m"), *[F.sum(e).alias(name) for name, e in sums.items()])
+    joined = join_on_keys(left, right, KEY)
+    return joined.groupBy(*by).agg(
+        F.sum(F.col("__n") * F.col("__m")).alias("n_rows"), *[F.sum(F.col("__n") * F.col(name)).alias(name) for name in sums]
     )
 
 
+def band_summary(labelled: DataFrame, finance: DataFrame) -> DataFrame:
+    """Joined rows and their total revenue per band."""
+    sums = paired_sums(labelled, finance, [LABEL], {"total_revenue": F.col("TOTALREV").cast("bigint")})
+    return sums.select(F.col(LABEL).alias("band"), "n_rows", F.col("total_revenue").cast("bigint"))
+
+
+def latest_panel(spark: SparkSession, folder: str, finance_columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Banded enrolment and finance rows of every district-year's latest load.
+
+    Only the columns that follow-up steps read are carried through the choice
+    of the latest row. The enrolment side is stored, since the means and the
+    bands both need it.
+    """
+    version = ["PRIMARY_KEY", "LOADED_AT"]
+    enroll = read_enroll(spark, folder).select(*version, *KEY, *ENROLL_FILLED)
+    latest = latest_by_key(enroll, ["PRIMARY_KEY"], ["LOADED_AT"]).checkpoint()
+    finance = read_finance(spark, folder).select(*version, *KEY, *finance_columns)
+    return label_enrolment(latest), latest_by_key(finance, ["PRIMARY_KEY"], ["LOADED_AT"])
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------
@@ -227,9 +252,8 @@ def enrolment_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def band_ordinal_code(spark: SparkSession, folder: str) -> DataFrame:
     """Ordinal code of each band value present in the joined panel, with its rows."""
-    joined = join_panel(label_enrolment(read_enroll(spark, folder)), read_finance(spark, folder))
-    counts = joined.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(LABEL, band_code().alias(CODE), "n")
+    counts = paired_sums(label_enrolment(read_enroll(spark, folder)), read_finance(spark, folder), [LABEL], {})
+    return counts.select(LABEL, band_code().alias(CODE), F.col("n_rows").alias("n"))
 
 
 def revenue_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,15 +311,36 @@ def modelling_table_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 def band_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Joined district-years and their total revenue per enrolment band."""
-    joined = join_panel(label_enrolment(read_enroll(spark, folder)), read_finance(spark, folder))
-    return band_summary(joined)
+    return band_summary(label_enrolment(read_enroll(spark, folder)), read_finance(spark, folder))
 
 
 def latest_panel_band_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The band summary over the latest loaded version of every district-year."""
-    enroll = latest_by_key(read_enroll(spark, folder), ["PRIMARY_KEY"], ["LOADED_AT"])
-    finance = latest_by_key(read_finance(spark, folder), ["PRIMARY_KEY"], ["LOADED_AT"])
-    return band_summary(join_panel(label_enrolment(enroll), finance))
+    return band_summary(*latest_panel(spark, folder, ["TOTALREV"]))
+
+
+def state_band_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per pupil by finance STATE, YEAR and band over the latest panel,
+    and its distance to band LOW of the same state and year (NULL without one).
+
+    Joined rows without a total revenue are left out; one of 0 counts. Both
+    sides are reduced per key before they meet, as in :func:`paired_sums`.
+    """
+    labelled, finance = latest_panel(spark, folder, ["STATE", "TOTALREV"])
+    left = labelled.where(F.col("DISTRICT").isNotNull()).groupBy(*KEY, F.col(LABEL).alias("band")).agg(
+        F.count("*").alias("n"), F.sum(F.col("A_A_A").cast("bigint")).alias("a")
+    )
+    right = finance.where(F.col("TOTALREV").isNotNull()).groupBy(*KEY, "STATE").agg(
+        F.count("*").alias("m"), F.sum("TOTALREV").alias("r")
+    )
+    totals = join_on_keys(left, right, KEY).groupBy("STATE", "YEAR", "band").agg(
+        F.sum(F.col("n") * F.col("m")).alias("n_rows"),
+        F.sum(F.col("n") * F.col("r")).alias("total_revenue"),
+        F.sum(F.col("a") * F.col("m")).alias("pupils"),
+    )
+    per_pupil = totals.withColumn("revenue_per_pupil", ratio("total_revenue", "pupils"))
+    low = F.max(F.when(F.col("band") == TARGET_BAND, F.col("revenue_per_pupil"))).over(Window.partitionBy("STATE", "YEAR"))
+    return per_pupil.withColumn("gap_to_low", F.col("revenue_per_pupil") - low)
 
 
 def panel_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,27 +496,26 @@ def band_share_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _ratio_of_sums(num: str, den: str):
-    """sum(num) / sum(den) over rows where both are present; NULL if the
-    denominator sums to zero."""
-    both = F.col(num).isNotNull() & F.col(den).isNotNull()
-    top = F.sum(F.when(both, F.col(num).cast("double")))
-    bottom = F.sum(F.when(both, F.col(den).cast("double")))
-    return F.try_divide(top, bottom)
-
-
 def band_finance_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per band of the joined panel: rows, revenue per enrolled pupil, the
     federal and local shares of revenue, and the instruction share of
-    spending, each a ratio of sums so large districts weigh by their size."""
-    rows = panel_model_rows(read_enroll(spark, folder), read_finance(spark, folder))
-    return rows.groupBy(F.col(LABEL).alias("band")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        _ratio_of_sums("TOTALREV", "ENROLL").alias("revenue_per_pupil"),
-        _ratio_of_sums("TFEDREV", "TOTALREV").alias("federal_share"),
-        _ratio_of_sums("TLOCREV", "TOTALREV").alias("local_share"),
-        _ratio_of_sums("TCURINST", "TOTALEXP").alias("instruction_share"),
-    )
+    spending, each a ratio of sums so large districts weigh by their size.
+
+    A row counts towards a ratio only if it has both of its numbers."""
+    ratios = {
+        "revenue_per_pupil": ("TOTALREV", "ENROLL"),
+        "federal_share": ("TFEDREV", "TOTALREV"),
+        "local_share": ("TLOCREV", "TOTALREV"),
+        "instruction_share": ("TCURINST", "TOTALEXP"),
+    }
+    sums = {}
+    for name, (top, bottom) in ratios.items():
+        both = F.col(top).isNotNull() & F.col(bottom).isNotNull()
+        sums |= {f"{name}_{c}": F.when(both, F.col(c).cast("double")) for c in (top, bottom)}
+    labelled = label_enrolment(read_enroll(spark, folder))
+    totals = paired_sums(labelled, fill_finance(read_finance(spark, folder)), [LABEL], sums)
+    shares = [F.try_divide(f"{n}_{top}", f"{n}_{bottom}").alias(n) for n, (top, bottom) in ratios.items()]
+    return totals.select(F.col(LABEL).alias("band"), "n_rows", *shares)
 
 
 def band_transitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -457,38 +457,43 @@ def chi_square_binned_select(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chi_square_selected_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete modelling row with the values of the three features most
+    associated with the band code, in order of their position in the vector."""
+    assembled, categories, labels = _complete_assembled(spark, folder)
+    names = BASE_LAYOUT.names(categories)
+    top = chi_square_select(spark, assembled, "features", CODE, names, k=3, labels=labels)
+    kept = sorted(names.index(r["feature_name"]) for r in top.collect())
+    rows = assembled.select(vector_as_array("features").alias("features"), CODE)
+    return rows.withColumn("selectedFeatures", F.array(*[F.col("features")[i] for i in kept]))
+
+
+def _counted_encoding(spark: SparkSession, folder: str, col: str):
+    """Rows per value of a modelling column, one aggregate over the joined panel,
+    and the category encoding that follows from it."""
+    rows = panel_model_rows(read_enroll(spark, folder), read_finance(spark, folder))
+    counted = [(r[0], r[1]) for r in rows.groupBy(F.col(col).cast("string")).count().collect() if r[0] is not None]
+    encoding = encoding_from_counts(spark, col, dict(counted))
+    return encoding.transform(spark.createDataFrame(counted, f"{col} string, n bigint"))
+
+
 def state_index(spark: SparkSession, folder: str) -> DataFrame:
     """States by frequency in the modelling table, most frequent first."""
-    rows = panel_model_rows(read_enroll(spark, folder), read_finance(spark, folder))
-    encoding = fit_category_encoding(rows, "STATE")
-    counts = rows.groupBy("STATE").agg(F.count(F.lit(1)).alias("n"))
-    indexed = encoding.stages[0].transform(counts)
-    return indexed.select("STATE", "n", F.col("STATEIndex").cast("int").alias("state_index"))
+    return _counted_encoding(spark, folder, "STATE").select("STATE", "n", F.col("STATEIndex").cast("int").alias("state_index"))
 
 
 def state_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot vector of every state's index, the last state all zeros."""
-    rows = panel_model_rows(read_enroll(spark, folder), read_finance(spark, folder))
-    encoding = fit_category_encoding(rows, "STATE")
-    states = rows.select("STATE").distinct()
-    encoded = encoding.transform(states)
-    return encoded.select(
+    return _counted_encoding(spark, folder, "STATE").select(
         "STATE", F.col("STATEIndex").cast("int").alias("state_index"), vector_as_array("STATEVec").alias("one_hot")
     )
 
 
 def band_label_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Index and one-hot vector of each band code, most frequent first."""
-    from pyspark.ml import Pipeline
-
-    rows = panel_model_rows(read_enroll(spark, folder), read_finance(spark, folder))
-    counts = rows.groupBy(CODE).agg(F.count(F.lit(1)).alias("n"))
-    pipe = Pipeline(stages=[index_categories(CODE, "label_index_d"), one_hot("label_index_d", "label_vec_v")])
-    fitted = pipe.fit(rows.select(CODE))
-    encoded = fitted.transform(counts)
-    return encoded.select(
-        CODE,
+    return _counted_encoding(spark, folder, CODE).select(
+        F.col(CODE).cast("int").alias(CODE),
         "n",
-        F.col("label_index_d").cast("int").alias("label_index"),
-        vector_as_array("label_vec_v").alias("label_vec"),
+        F.col(f"{CODE}Index").cast("int").alias("label_index"),
+        vector_as_array(f"{CODE}Vec").alias("label_vec"),
     )

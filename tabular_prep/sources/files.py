@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that make a write/read round trip lossless: quotes are doubled
@@ -61,9 +64,31 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.option("inferSchema", "true").csv(path)
 
 
+_NEEDS_QUOTES = re.compile(r"""[,"\r\n]|^\s|\s$|^$""")
+
+
+def _csv_field(field: T.StructField) -> Column:
+    value = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, T.StringType):
+        options = {k: v for k, v in CSV_LOSSLESS.items() if k not in ("header", "lineSep", "encoding")}
+        return F.coalesce(F.to_csv(F.struct(value), options), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.isNull(), "").when(value.rlike(_NEEDS_QUOTES.pattern), quoted).otherwise(value)
+
+
 def csv_write(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Write CSV that :func:`csv_read_lossless` reads back exactly."""
-    df.write.mode(mode).options(**CSV_LOSSLESS).option("quoteAll", "false").csv(path)
+    """Write CSV that :func:`csv_read_lossless` reads back exactly.
+
+    Text with commas, quotes, line breaks or outer spaces is quoted, and so is
+    an empty text; NULL is an empty unquoted field. Spark's own writer leaves
+    outer spaces unquoted, so lines are put together here and written as text,
+    with the header in front of the first row of every file."""
+    header = ",".join(f'"{c.replace(chr(34), chr(34) * 2)}"' if _NEEDS_QUOTES.search(c) else c for c in df.columns)
+    line = F.concat_ws(",", *[_csv_field(f) for f in df.schema.fields])
+    # The lower 33 bits number the rows of a partition, and each partition is one file.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
+    lines.write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def csv_read_lossless(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

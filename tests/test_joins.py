@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tabular_prep.plans import panel
 
 
@@ -114,3 +116,20 @@ def test_join_by_leaid_against_python(spark, sf001):
         for r in panel.panel_join_by_leaid(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_state_trend_adds_up_to_the_band_summary(spark, sf001):
+    rows = panel.state_band_revenue_trend(spark, sf001).collect()
+    for band in panel.latest_panel_band_summary(spark, sf001).collect():
+        assert sum(r.total_revenue for r in rows if r.band == band.band) == band.total_revenue
+    low = {(r.STATE, r.YEAR): r.revenue_per_pupil for r in rows if r.band == "LOW"}
+    for r in rows:
+        assert r.revenue_per_pupil == pytest.approx(r.total_revenue / r.pupils)
+        want = low.get((r.STATE, r.YEAR))
+        assert r.gap_to_low is None if want is None else r.gap_to_low == pytest.approx(r.revenue_per_pupil - want)
+
+
+def test_a_key_with_many_rows_on_both_sides_builds_no_pairs(spark):
+    left = spark.range(100_000).selectExpr("'d' AS DISTRICT", "2015 AS YEAR", "'LOW' AS Edu_group")
+    right = spark.range(100_000).selectExpr("'d' AS DISTRICT", "2015 AS YEAR", "2L AS TOTALREV")
+    assert tuple(panel.band_summary(left, right).first()) == ("LOW", 10**10, 2 * 10**10)

@@ -270,10 +270,30 @@ def test_csv_fields_round_trip(spark, fields):
     assert row.f == [f if f != "" else None for f in fields]
 
 
-def test_ingest_rerun_rewrites_its_own_run(spark, sf0001, scratch):
-    lines = read_landing(spark, sf0001)
-    first = landing.ingest_landing(lines, "enroll", f"{scratch}/rows", f"{scratch}/rejects")
-    again = landing.ingest_landing(lines, "enroll", f"{scratch}/rows", f"{scratch}/rejects")
-    assert first == again
-    stored = spark.read.parquet(f"{scratch}/rows").drop("run")
-    assert stored.count() == landing.landing_rows(lines, "enroll").count()
+def _stored(spark, root, kind):
+    rows, rejects = landing.stored_rows(spark, root, kind), landing.stored_rejects(spark, root, kind)
+    return sorted(map(repr, rows.collect())), sorted(map(repr, rejects.collect()))
+
+
+@pytest.mark.parametrize("kind", ["enroll", "finance"])
+def test_ingest_in_steps_equals_one_full_ingest(spark, sf001, scratch, kind):
+    lines = read_landing(spark, sf001)
+    middle = lines.selectExpr("percentile_approx(arrived_at, 0.5)").first()[0]
+    landing.ingest_landing(lines.where(F.col("arrived_at") <= F.lit(middle)), kind, f"{scratch}/steps")
+    landing.ingest_landing(lines, kind, f"{scratch}/steps")
+    landing.ingest_landing(lines, kind, f"{scratch}/whole")
+    assert _stored(spark, f"{scratch}/steps", kind) == _stored(spark, f"{scratch}/whole", kind)
+    assert len(_stored(spark, f"{scratch}/whole", kind)[0]) == landing.landing_rows(lines, kind).count()
+    assert landing.ingest_landing(lines, kind, f"{scratch}/steps") is None
+
+
+def test_incremental_ingest_adds_up(spark, sf001):
+    lines = read_landing(spark, sf001)
+    rows = sorted(landing.landing_incremental_ingest(spark, sf001).collect())
+    for kind in landing.LAYOUTS:
+        runs, stored = [r for r in rows if r.kind == kind], 0
+        for r in runs:
+            stored += r.rows_added - r.rows_removed
+            assert r.rows_stored == stored
+        assert stored == landing.landing_rows(lines, kind).count()
+        assert runs[-1].rejects_stored == landing.rejected_lines(landing.parsed_landing(lines, kind)).count()

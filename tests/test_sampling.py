@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabular_prep.operators.sampling import (
@@ -103,3 +104,23 @@ def test_panel_split_share(spark, sf001):
     share = keys.where("part = 'test'").count() / n_keys
     assert abs(share - 0.3) <= 5 * math.sqrt(0.21 / n_keys)
 
+
+
+@pytest.mark.parametrize("key", [None, ["id"]])
+def test_copies_follow_the_poisson_law(spark, key):
+    n, mean = 200_000, 1.8
+    copies = sample_with_replacement(spark.range(n), mean, seed=1, key=key).groupBy("id").count()
+    kept, total, squares = copies.agg(F.count("*"), F.sum("count"), F.sum(F.col("count") ** 2)).first()
+    assert abs(total / n - mean) < 5 * math.sqrt(mean / n)
+    assert abs((squares / n - (total / n) ** 2) - mean) < 0.05
+    assert abs(1 - kept / n - math.exp(-mean)) < 5 * math.sqrt(0.14 / n)
+
+
+def test_classes_are_drawn_independently(spark):
+    """Rows of two classes side by side in one partition: knowing how often one
+    is drawn says nothing about the next."""
+    df = spark.range(0, 120_000, 1, 4).selectExpr("id", "case id % 3 when 0 then 'MID' when 1 then 'HIGH' else 'LOW' end AS g")
+    out = rebalance_classes(df, "g", target="LOW", seed=1, counts={"LOW": 80_000, "MID": 40_000, "HIGH": 40_000})
+    counts = df.join(out.groupBy("id").count(), "id", "left").selectExpr("id div 3 AS pair", "g", "coalesce(count, 0) AS n")
+    pairs = counts.groupBy("pair").pivot("g", ["MID", "HIGH"]).sum("n")
+    assert abs(pairs.stat.corr("MID", "HIGH")) < 5 / math.sqrt(40_000)

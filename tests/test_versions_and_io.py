@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import types as T
@@ -109,3 +110,14 @@ def test_restatement_changes_against_python(spark, sf001):
         for r in audits.restatement_changes(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_csv_text_quotes_what_needs_it(spark, scratch):
+    """Made-up values, read back as the text that was written."""
+    rows = [("  pad  ", 1, "x"), (None, 2, ""), ('a "b", c', None, "line\nbreak"), ("plain text", 3, "é")]
+    df = spark.createDataFrame(rows, "s string, n int, t string").coalesce(1)
+    csv_write(df, f"{scratch}/csv")
+    (part,) = Path(f"{scratch}/csv").glob("part-*")
+    want = 's,n,t\n"  pad  ",1,x\n,2,""\n"a ""b"", c",,"line\nbreak"\nplain text,3,é\n'
+    assert part.read_text() == want
+    assert sorted(map(repr, csv_read_lossless(spark, f"{scratch}/csv", df.schema).collect())) == sorted(map(repr, df.collect()))
