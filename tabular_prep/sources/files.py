@@ -71,7 +71,7 @@ def _csv_field(field: T.StructField) -> Column:
     value = F.col(f"`{field.name}`")
     if not isinstance(field.dataType, T.StringType):
         options = {k: v for k, v in CSV_LOSSLESS.items() if k not in ("header", "lineSep", "encoding")}
-        return F.coalesce(F.to_csv(F.struct(value), options), F.lit(""))
+        return F.when(value.isNull(), "").otherwise(F.to_csv(F.struct(value), options))
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(value.isNull(), "").when(value.rlike(_NEEDS_QUOTES.pattern), quoted).otherwise(value)
 
