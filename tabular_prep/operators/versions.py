@@ -30,45 +30,57 @@ def latest_by_key(df: DataFrame, key: Sequence[str], order: Column | Sequence[st
     return picked.select(*[F.col("__row").getField(c).alias(c) for c in cols])
 
 
-def merge_latest(
-    current: DataFrame,
+def latest_of_both(
+    stored: DataFrame,
     incoming: DataFrame,
     key: Sequence[str],
     version_col: str,
     tie_breakers_incoming: Sequence[str] = (),
 ) -> DataFrame:
-    """Upsert: one row per key of either side, the greatest version winning.
+    """One row per key of either side, the greatest version winning.
 
-    ``current`` holds one row per key (a latest-version table). On equal
-    versions an incoming row beats a current one, then the greater
-    tie-breaker values of the incoming side win. The result has the current
-    side's columns; running it again with the same input changes nothing, and
-    the order in which deliveries are merged does not matter.
-
-    Only keys that occur in ``incoming`` are decided again. Current rows of
-    other keys pass through an anti join against the delivered keys - a small
-    side Spark broadcasts once it has measured it - so a delivery does not
-    reshuffle the whole table.
-    """
-    cols = current.columns
+    On equal versions an incoming row beats a stored one, then the greater
+    tie-breaker values of the incoming side win. Either side may hold several
+    rows of a key. The result has the stored side's columns."""
+    cols = stored.columns
     tb = list(tie_breakers_incoming)
-    touched = incoming.select(*[_q(k) for k in key]).distinct()
-    untouched = current.join(touched, on=list(key), how="left_anti")
-    affected = current.join(touched, on=list(key), how="left_semi")
-    cur = affected.select(
+    old = stored.select(
         *[_q(c) for c in cols],
         F.lit(0).alias("__side"),
         *[F.lit(None).cast(incoming.schema[t].dataType).alias(f"__tb{i}") for i, t in enumerate(tb)],
     )
-    inc = incoming.select(
+    new = incoming.select(
         *[_q(c) for c in cols],
         F.lit(1).alias("__side"),
         *[_q(t).alias(f"__tb{i}") for i, t in enumerate(tb)],
     )
     order = F.struct(_q(version_col), F.col("__side"), *[F.col(f"__tb{i}") for i in range(len(tb))])
-    both = cur.unionByName(inc).withColumn("__order", order)
-    decided = latest_by_key(both, key, F.col("__order")).select(*[_q(c) for c in cols])
-    return untouched.select(*[_q(c) for c in cols]).unionByName(decided)
+    both = old.unionByName(new).withColumn("__order", order)
+    return latest_by_key(both, key, F.col("__order")).select(*[_q(c) for c in cols])
+
+
+def merge_latest(
+    current: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    version_col: str,
+    tie_breakers_incoming: Sequence[str] = (),
+) -> DataFrame:
+    """Upsert into a latest-version table, deciding as :func:`latest_of_both` does.
+
+    ``current`` holds one row per key. Running the merge again with the same
+    input changes nothing, and the order in which deliveries are merged does
+    not matter.
+
+    Only keys that occur in ``incoming`` are decided again. Current rows of
+    other keys pass through an anti join against the delivered keys - a small
+    side Spark broadcasts once it has measured it - so a delivery does not
+    reshuffle the whole table.
+    """
+    touched = incoming.select(*[_q(k) for k in key]).distinct()
+    untouched = current.join(touched, on=list(key), how="left_anti").select(*[_q(c) for c in current.columns])
+    affected = current.join(touched, on=list(key), how="left_semi")
+    return untouched.unionByName(latest_of_both(affected, incoming, key, version_col, tie_breakers_incoming))
 
 
 def merge_outcome(

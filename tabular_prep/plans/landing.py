@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_prep.operators.relational import union_all
-from tabular_prep.operators.versions import latest_by_key, merge_latest, merge_outcome
+from tabular_prep.operators.versions import latest_by_key, latest_of_both, merge_latest, merge_outcome
 from tabular_prep.plans.district_tables import (
     ENROLL_SCHEMA,
     FINANCE_SCHEMA,
@@ -20,7 +20,7 @@ from tabular_prep.plans.district_tables import (
     read_landing,
 )
 from tabular_prep.session import Report, new_work_path, report_to
-from tabular_prep.sources.files import parquet_write, path_exists
+from tabular_prep.sources.files import completed_numbers, parquet_write, path_exists
 from tabular_prep.sources.landing import CsvLayout, header_report, parse_deliveries, rejected_lines, valid_rows
 
 ENROLL_PREFIX = "landing/enroll/"
@@ -204,30 +204,19 @@ def landing_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+# One row per PRIMARY_KEY: the greatest LOADED_AT wins; on a tie a delivered row
+# beats a stored one, then the greater file name, then the greater line number.
+_NEWEST_WINS = (["PRIMARY_KEY"], "LOADED_AT", ["SOURCE_FILE", "LINE_NO"])
+
+
 def merge_deliveries(current: DataFrame, delivered: DataFrame) -> DataFrame:
-    """One row per PRIMARY_KEY of either side: greatest LOADED_AT wins; on a tie
-    a delivered row beats a stored one, then the greater file name, then the
-    greater line number."""
-    return merge_latest(current, delivered, ["PRIMARY_KEY"], "LOADED_AT", ["SOURCE_FILE", "LINE_NO"])
-
-
-def _versions(spark: SparkSession, table_root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
+    """The latest-version table ``current`` with delivered rows merged in."""
+    return merge_latest(current, delivered, *_NEWEST_WINS)
 
 
 def current_version_path(spark: SparkSession, table_root: str) -> str | None:
     """Folder of the newest completely written version, or None."""
-    versions = _versions(spark, table_root)
+    versions = completed_numbers(spark, table_root, "v=")
     return f"{table_root}/v={versions[-1]:06d}" if versions else None
 
 
@@ -244,20 +233,20 @@ def upsert_table(
     newest one that has a success marker. The merge writes the next version
     (overwriting a half-written one left by a stop), so the table is replaced
     as a whole and a rerun with the same deliveries writes the same rows.
-    ``initial`` seeds the table when it has no version yet; its rows are
-    first reduced to the latest version of every key.
+    ``initial`` seeds the table when it has no version yet; it may hold several
+    versions of a key, which are decided together with the delivered ones.
     """
     report = report_to(report)
-    versions = _versions(spark, table_root)
+    versions = completed_numbers(spark, table_root, "v=")
     if versions:
-        current = spark.read.parquet(f"{table_root}/v={versions[-1]:06d}")
+        merged = merge_deliveries(spark.read.parquet(f"{table_root}/v={versions[-1]:06d}"), delivered)
     elif initial is not None:
-        current = latest_by_key(initial, ["PRIMARY_KEY"], ["LOADED_AT"])
+        merged = latest_of_both(initial, delivered, *_NEWEST_WINS)
     else:
         raise FileNotFoundError(f"no table version under {table_root} and no initial rows given")
     nxt = (versions[-1] + 1) if versions else 1
     target = f"{table_root}/v={nxt:06d}"
-    parquet_write(merge_deliveries(current, delivered), target, mode="overwrite")
+    parquet_write(merged, target, mode="overwrite")
     report.put("upserted_version", target)
     return target
 
@@ -285,8 +274,8 @@ def upsert_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_landing(spark, folder)
     parts = []
     for kind, stored in (("enroll", read_enroll(spark, folder)), ("finance", read_finance(spark, folder))):
-        current = latest_by_key(stored, ["PRIMARY_KEY"], ["LOADED_AT"])
-        outcome = merge_outcome(current, landing_rows(lines, kind), ["PRIMARY_KEY"], "LOADED_AT", ["SOURCE_FILE", "LINE_NO"])
+        current = latest_by_key(stored.select("PRIMARY_KEY", "LOADED_AT"), ["PRIMARY_KEY"], ["LOADED_AT"])
+        outcome = merge_outcome(current, landing_rows(lines, kind), *_NEWEST_WINS)
         status = (
             F.when(~F.col("incoming_won"), F.lit("unchanged"))
             .when(F.col("had_current"), F.lit("replaced"))

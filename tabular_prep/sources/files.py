@@ -35,6 +35,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def completed_numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers n, ascending, of the folders ``<prefix><n>`` under ``root`` whose
+    write has finished (they hold a success marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.removeprefix(prefix)))
+    return sorted(found)
+
+
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet with its stored schema (no inference pass)."""
     return spark.read.parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabular_prep.functions.expressions import is_missing
 from tabular_prep.plans.panel import LABEL, label_enrolment
+from tabular_prep.sources.files import completed_numbers
 
 
 def _snapshot_writer(output_dir: str):
@@ -65,10 +66,11 @@ def await_stream(query: StreamingQuery) -> None:
 
 
 def latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Rows of the newest batch folder."""
-    snaps = spark.read.parquet(output_dir)
-    newest = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(newest, on="batch_id").drop("batch_id")
+    """Rows of the newest complete batch folder; older ones are not opened."""
+    batches = completed_numbers(spark, output_dir, "batch_id=")
+    if not batches:
+        raise FileNotFoundError(f"no complete snapshot under {output_dir}")
+    return spark.read.parquet(f"{output_dir}/batch_id={batches[-1]}")
 
 
 def band_counts_result(spark: SparkSession, output_dir: str) -> DataFrame:
