@@ -101,6 +101,10 @@ def keyed_uniform(purpose: str, seed: int, *keys: ColumnOrName) -> Column:
     return head.cast("double") / F.lit(4294967296.0)
 
 
+# Uniform draws are multiples of this.
+_SMALLEST_DRAW = 2.0**-53
+
+
 def poisson_cdf(mean: float, tail: float = 1e-17) -> list[float]:
     """P(K <= j) for j = 0, 1, ... of a Poisson law, until the tail is negligible.
 
@@ -125,10 +129,12 @@ def poisson_cdf(mean: float, tail: float = 1e-17) -> list[float]:
     return cdf
 
 
-def poisson_count(u: Column, cdf: Column) -> Column:
-    """Number of copies for a uniform draw ``u``: how many CDF values are at or below it."""
-    return F.size(F.filter(cdf, lambda x: x <= u))
-
+def poisson_count(u: Column, mean: float) -> Column:
+    """Poisson count for a uniform draw ``u``: how many CDF values are at or below it.
 
-def cdf_literal(mean: float) -> Column:
-    return F.array(*[F.lit(float(p)) for p in poisson_cdf(mean)])
+    Values too small for any draw to fall below are counted beforehand, so the
+    expression grows with the law's spread, not with its mean."""
+    cdf = poisson_cdf(mean)
+    certain = sum(p < _SMALLEST_DRAW for p in cdf)
+    steps = F.array(*[F.lit(p) for p in cdf[certain:]])
+    return F.size(F.filter(steps, lambda x: x <= u)) + certain

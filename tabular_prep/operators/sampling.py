@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabular_prep.functions.expressions import cdf_literal, keyed_uniform, poisson_count
+from tabular_prep.functions.expressions import keyed_uniform, poisson_count
 from tabular_prep.session import Report, report_to
 
 
@@ -70,7 +70,7 @@ def sample_with_replacement(
     df: DataFrame, fraction: float, seed: int = 1, key: Sequence[str] | None = None
 ) -> DataFrame:
     """Each row appears k ~ Poisson(fraction) times, independently; fraction may exceed 1."""
-    return _emit_copies(df, _draw(seed, key), lambda u: poisson_count(u, cdf_literal(fraction)))
+    return _emit_copies(df, _draw(seed, key), lambda u: poisson_count(u, fraction))
 
 
 def rebalance_means(counts: Mapping, target) -> dict:
@@ -115,7 +115,7 @@ def rebalance_classes(
     def copies(u: Column) -> Column:
         n = F.when(lab == F.lit(target), F.lit(1))
         for cls, mean in means.items():
-            n = n.when(lab == F.lit(cls), poisson_count(u, cdf_literal(mean)))
+            n = n.when(lab == F.lit(cls), poisson_count(u, mean))
         return n.otherwise(F.lit(1))
 
     return _emit_copies(df, _draw(seed, key), copies)

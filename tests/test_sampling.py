@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tabular_prep.functions.expressions import poisson_count
 from tabular_prep.operators.sampling import (
     class_counts,
     class_ratios,
@@ -124,3 +125,10 @@ def test_classes_are_drawn_independently(spark):
     counts = df.join(out.groupBy("id").count(), "id", "left").selectExpr("id div 3 AS pair", "g", "coalesce(count, 0) AS n")
     pairs = counts.groupBy("pair").pivot("g", ["MID", "HIGH"]).sum("n")
     assert abs(pairs.stat.corr("MID", "HIGH")) < 5 / math.sqrt(40_000)
+
+
+def test_a_large_mean_keeps_its_law_and_a_short_expression(spark):
+    drawn = spark.range(20_000).select(poisson_count(F.expr("(id + 0.5) / 20000"), 10_000.0).alias("k"))
+    row = drawn.agg(F.avg("k").alias("mean"), F.var_pop("k").alias("variance")).first()
+    assert abs(row["mean"] - 10_000) < 1 and abs(row["variance"] / 10_000 - 1) < 0.01
+    assert len(drawn._jdf.queryExecution().optimizedPlan().toString()) < 60_000
