@@ -21,66 +21,74 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabular_prep.llm.batches import text_slices
+
 # White space as Unicode defines it; Java's \s would only know the ASCII part.
-_S = r"\x09-\x0D\x20\x85\xA0  -     　"
+_S = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
 )
 ENCODED = "n_tokens long, ids binary, decoded binary"
 MAX_REMEMBERED = 1_000_000
-LONG_PIECE = 64
+LONG_PIECE = 1024
+BATCH = 2000
+SLICE_BYTES = 1 << 19  # of distinct pieces in one query, which keeps its states within DuckDB's memory
 
-# One contraction a step and piece. A piece is a row with its list of tokens;
-# the pairs it could contract are its token positions.
+# One contraction a step and piece. A piece is a row with its list of tokens, of
+# which only the latest is kept; the pairs it could contract are its positions.
 ENCODE_SQL = """
-WITH RECURSIVE state AS (
-  SELECT piece, ids, false AS done FROM pieces
-  UNION ALL
-  SELECT s.piece, CASE WHEN best IS NULL THEN ids ELSE ids[:cut - 1] || [best] || ids[cut + 2:] END, best IS NULL
-  FROM state s LEFT JOIN (
+WITH RECURSIVE state(piece, ids) USING KEY (piece) AS (
+  SELECT piece, ids FROM pieces
+  UNION
+  SELECT piece, ids[:cut - 1] || [best] || ids[cut + 2:]
+  FROM state JOIN (
     SELECT piece, (min(found) >> 32)::INT AS best, (min(found) & 4294967295)::INT AS cut
     FROM (
       SELECT piece, (merged::BIGINT << 32) + pos AS found
       FROM (
         SELECT piece, unnest(ids[:-2]) AS a, unnest(ids[2:]) AS b, unnest(range(1, len(ids))) AS pos
-        FROM state WHERE NOT done AND len(ids) > 1
+        FROM state WHERE len(ids) > 1
       ) JOIN merges ON first = a AND second = b
     ) GROUP BY piece
   ) USING (piece)
-  WHERE NOT done
 )
-SELECT piece, ids FROM state WHERE done
+SELECT piece, ids FROM state
 """
 
-# Long pieces are rows of token positions, and a step contracts every
-# occurrence of the minimum pair from left to right: a run of 100,000 equal
-# characters then takes a few steps instead of 100,000. The result is the same,
-# as a vocabulary's merges never make a token that ranks before its parts.
+# Long pieces are rows of token positions. A step contracts every pair that
+# ranks lowest among those within the reach of one token: merges never make a
+# token that ranks before its parts, so nothing farther away can take a part of
+# the pair first. Where equal pairs overlap, every other one is contracted, from
+# the left. The result is that of one contraction at a time, in a number of
+# steps that hardly grows with length.
 ENCODE_LONG_SQL = """
-WITH RECURSIVE state AS (
-  SELECT piece, unnest(ids) AS id, unnest(range(len(ids))) AS pos, 0 AS step FROM pieces
-  UNION ALL
-  SELECT piece, CASE WHEN hit THEN merged ELSE id END, pos, step + 1
+WITH RECURSIVE state(piece, pos, id) USING KEY (piece, pos) AS (
+  SELECT piece, unnest(range(len(ids))), unnest(ids) FROM pieces
+  UNION
+  SELECT piece, pos, CASE WHEN hit THEN merged END
   FROM (
     SELECT *, lag(hit, 1, false) OVER w AS swallowed
     FROM (
-      SELECT *, same AND (nth - coalesce(max(CASE WHEN NOT same THEN nth END) OVER w, 0)) % 2 = 1 AS hit
+      SELECT *, lowest AND run % 2 = 1 AND (nth - run // 2) % 2 = 0 AS hit
       FROM (
-        SELECT *, coalesce(merged = min(merged) OVER (PARTITION BY piece), false) AS same,
-               min(merged) OVER (PARTITION BY piece) AS best
+        SELECT *, max(CASE WHEN opens THEN 2 * nth + lowest::INT END) OVER w AS run
         FROM (
-          SELECT *, lead(id) OVER w AS follower, row_number() OVER w AS nth FROM state
+          SELECT *, row_number() OVER w AS nth, merged IS DISTINCT FROM lag(merged) OVER w AS opens,
+                 coalesce(merged = min(merged) OVER (
+                   w ROWS BETWEEN getvariable('reach') PRECEDING AND getvariable('reach') FOLLOWING
+                 ), false) AS lowest
+          FROM (
+            SELECT *, lead(id) OVER w AS follower FROM recurring.state WHERE id IS NOT NULL
+            WINDOW w AS (PARTITION BY piece ORDER BY pos)
+          ) LEFT JOIN merges ON first = id AND second = follower
           WINDOW w AS (PARTITION BY piece ORDER BY pos)
-        ) LEFT JOIN merges ON first = id AND second = follower
-      ) WHERE best IS NOT NULL
-      WINDOW w AS (PARTITION BY piece ORDER BY pos)
+        ) WINDOW w AS (PARTITION BY piece ORDER BY pos)
+      )
     ) WINDOW w AS (PARTITION BY piece ORDER BY pos)
-  ) WHERE NOT swallowed
+  ) WHERE hit OR swallowed
 )
-SELECT piece, list(id ORDER BY pos) AS ids
-FROM (SELECT * FROM state QUALIFY step = max(step) OVER (PARTITION BY piece))
-GROUP BY piece
+SELECT piece, list(id ORDER BY pos) AS ids FROM state WHERE id IS NOT NULL GROUP BY piece
 """
 
 # Tokens are spelled with one character per byte, since they need not be valid UTF-8.
@@ -113,6 +121,7 @@ class Coder:
         self._load("merges", pa.table({"first": first, "second": second, "merged": merged}))
         ids = pa.array(list(ranks.values()), pa.int32())
         self._load("vocabulary", pa.table({"id": ids, "spelling": [t.decode("latin-1") for t in ranks]}))
+        self.db.execute(f"SET VARIABLE reach = {max(map(len, ranks))}")
         self.forget()
 
     def _load(self, name: str, rows: pa.Table) -> None:
@@ -157,7 +166,7 @@ class Coder:
             if len(self.known) + len(fresh) > MAX_REMEMBERED:
                 self.forget()
                 fresh = pieces
-            for part in (fresh.slice(i, 50_000) for i in range(0, len(fresh), 50_000)):
+            for part in text_slices(fresh, SLICE_BYTES):
                 ids, back = self.encode(part)
                 self.known = pa.concat_arrays([self.known, part])
                 self.ids = pa.concat_arrays([self.ids, ids])
@@ -201,7 +210,7 @@ def _encode_batch(texts: pa.Array, coder: Coder) -> pa.Array:
 
 
 @lru_cache(maxsize=1)
-def _coder(key: int, shared: Broadcast) -> Coder:
+def _coder(shared: Broadcast) -> Coder:
     return Coder(shared.value)
 
 
@@ -216,11 +225,8 @@ def encode_column(docs: DataFrame, text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf(ENCODED)
     def encode(pieces: pa.Array) -> pa.Array:
-        coder = _coder(shared._jid if hasattr(shared, "_jid") else id(shared), shared)
-        parts = []
-        step = 2000
-        for i in range(0, len(pieces), step):
-            parts.append(_encode_batch(pieces.slice(i, step), coder))
+        coder = _coder(shared)
+        parts = [_encode_batch(pieces.slice(i, BATCH), coder) for i in range(0, len(pieces), BATCH)]
         return pa.concat_arrays(parts) if parts else _encode_batch(pieces, coder)
 
     return encode.asNondeterministic()(F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0)))

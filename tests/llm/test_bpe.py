@@ -62,6 +62,17 @@ def test_both_queries_encode_alike(library):
     run()
 
 
+def test_very_long_and_very_many_pieces_without_white_space(library):
+    coder = bpe.Coder(bpe.read_ranks(PATH))
+    rng = np.random.default_rng(3)
+    letters = "".join(map(chr, rng.integers(97, 123, 20_000)))
+    han = ["".join(map(chr, x)) for x in rng.integers(0x4E00, 0x9FA5, (8_000, 20))]
+    pieces = [letters, "".join(han[:500]), "=" * 200_001, *han, *(a + b for a, b in zip(han, han[1:]))]
+    ids, back = coder.recall(pa.array(pieces))
+    assert ids.to_pylist() == library.encode_ordinary_batch(pieces)
+    assert back.to_pylist() == [p.encode() for p in pieces]
+
+
 def test_forgetting_changes_nothing(library, monkeypatch):
     monkeypatch.setattr(bpe, "MAX_REMEMBERED", 3)
     coder = bpe.Coder(bpe.read_ranks(PATH))
