@@ -91,24 +91,25 @@ class Model:
 
 def fit(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", sample: int = SAMPLE) -> Model:
     """Learn from labelled rows. Weights come from all of them; centroids from about
-    ``sample`` rows of each language, chosen by a hash of their text."""
+    ``sample`` different texts of each language, chosen by their hash."""
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
     )
     frequency = {r["bin"]: r["n"] for r in document_frequencies(rows).collect()}
     n = frequency.get(-1, 0)
     weights = np.log((1 + n) / (1 + np.array([frequency.get(b, 0) for b in range(BINS)]))).astype(np.float32)
-    sizes = dict(rows.groupBy("lang").count().collect())
+    sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect())
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for m in _matrices(texts) for row in m.astype(np.uint16)], pa.binary())
+        return pa.array([row.tobytes() for m in _matrices(texts) for row in np.minimum(m, 65535).astype(np.uint16)], pa.binary())
 
     names, centres, language = sorted(sizes), [], []
     shares = F.create_map(*[F.lit(x) for name in names for x in (name, int(min(1.0, sample / sizes[name]) * (1 << 30)))])
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < shares[F.col("lang")]) if names else rows
     found: dict[str, list] = {}
-    for name, vector in chosen.select("lang", packed("text")).limit(2 * sample * len(names)).collect():
+    distinct = chosen.select("lang", packed("text").alias("vector")).distinct()
+    for name, vector in distinct.limit(2 * sample * len(names)).collect():
         found.setdefault(name, []).append(np.frombuffer(vector, np.uint16))
     for i, name in enumerate(names):
         if name in found:

@@ -32,6 +32,14 @@ def test_far_texts_are_rejected(spark, sf001):
     assert [(r.lang, r.score) for r in rows[1:]] == [("und", 0.0)] * 3
 
 
+def test_copies_do_not_crowd_out_a_language(spark, texts):
+    some = [t for t in texts.values() if t][:40]
+    many = make_docs(spark, some, "en").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
+    few = make_docs(spark, ["zzqx kkwv jjqx", "zzwk vvxq kkwv"], "xx")
+    model = language.fit(many.drop("copy").union(few), sample=10)
+    assert {model.names[i] for i in model.language} == {"en", "xx"}
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert language.identify(odd_docs, odd_docs).count() == odd_docs.count()
     assert {r.lang for r in language.identify(odd_docs, no_docs).collect()} == {"und"}
