@@ -77,8 +77,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that share a long passage, by class."""
-    return passages.passage_classes(_table(spark, folder, "documents"))
+    """The class of every document, by the long passages it shares with others."""
+    return passages.all_classes(_table(spark, folder, "documents"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
