@@ -1,7 +1,9 @@
 """Benchmark items that documents contain, word for word or slightly edited.
 
 A passage leaks an item if at most a fifth of the item's words would have to
-be inserted, deleted or replaced to get it. Documents are searched in windows
+be inserted, deleted or replaced to get it; items of fewer than ``MIN_WORDS``
+words have to be there word for word. In scripts that put no spaces between
+words, every character counts as a word. Documents are searched in windows
 of the item's own length. The CGK embedding turns edits into mismatches: a
 random walk copies a window's words to its output, and the word it is at
 decides whether it moves on or stays, so that after an edit two walks soon run
@@ -28,17 +30,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabular_prep.llm.batches import text_slices
-from tabular_prep.llm.words import IS_MARK, find_words
+from tabular_prep.llm.words import IS_MARK, Words, find_words
 
 MAX_EDITS = 0.2
 MIN_WORDS = 8
 TABLES = 32
 SAMPLED = 2
 BLOCK_BYTES = 8 << 20
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 LEAK = "array<struct<item: int, edits: int, word: int>>"
 _ARROW = pa.list_(pa.struct([("item", pa.int32()), ("edits", pa.int32()), ("word", pa.int32())]))
 
 
+def _split(texts: pa.Array) -> Words:
+    return find_words(pc.replace_substring_regex(texts, UNSPACED, r" \0 "), IS_MARK, lower=True)
+
+
 def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
     """Fewest insertions, deletions and replacements that turn ``a`` into some
     beginning of ``b``, a column of the distance table at a time as bits of
@@ -64,12 +71,13 @@ class Index:
     """One block of benchmark items, ready to search slices of documents for."""
 
     def __init__(self, texts: list[str | None], max_edits: float = MAX_EDITS, min_words: int = MIN_WORDS):
-        words = find_words(pa.array(texts, pa.string()), IS_MARK, lower=True)
+        words = _split(pa.array(texts, pa.string()))
         sizes = np.diff(words.first)
         self.vocabulary = words.spelled
         self.items = [words.ids[a:b] for a, b in zip(words.first, words.first[1:])]
         self.longest = int(sizes.max(initial=1))
         self.allowed = np.floor(max_edits * np.arange(self.longest + 1)).astype(np.int64)
+        self.allowed[:min_words] = 0
         rng = np.random.default_rng(7)
         self.steps = 2 * self.longest
         self.moves = rng.integers(1, 2**63, (TABLES, 1), dtype=np.uint64) | np.uint64(1)
@@ -80,7 +88,7 @@ class Index:
         for size in range(1, self.longest + 1):
             for t in range(TABLES):
                 self.sampled[(share[t] * 2 * size).astype(int), t, size] = True
-        searched = np.flatnonzero(sizes >= min_words)
+        searched = np.flatnonzero(sizes)
         self._set_anchors(searched, np.bincount(words.ids, minlength=len(words.spelled)))
         starts = words.first[searched]
         keys = self.signatures(words.ids, starts, sizes[searched])
@@ -130,7 +138,7 @@ class Index:
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items it contains with the fewest edits and where they begin."""
-        words = find_words(texts, IS_MARK, lower=True)
+        words = _split(texts)
         known = pc.fill_null(pc.index_in(words.spelled, self.vocabulary), -1).to_numpy()
         ids = known[words.ids].astype(np.int64) if len(known) else words.ids
         starts, sizes = self.windows(ids, words.doc, words.first)
@@ -197,8 +205,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     ``item_id``, ``edits`` (in words) and ``word``, where the passage begins.
 
     Documents without a leak have no row. Case and ASCII punctuation don't
-    count. Items of fewer than ``MIN_WORDS`` words are no evidence and are not
-    searched for; null and empty texts leak nothing. Repeated rows are reported each.
+    count. Items of fewer than ``MIN_WORDS`` words are found word for word only,
+    so one of a single word is found wherever that word stands. Null and empty
+    texts leak nothing. Repeated rows are reported each.
     """
     return docs.select(F.col(id_col).alias("doc_id"), leak_column(F.col(text_col), items).alias("leaks")).select(
         "doc_id", F.inline("leaks")

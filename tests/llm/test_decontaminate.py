@@ -74,3 +74,17 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert kept.schema == odd_docs.schema and kept.count() == odd_docs.count() - 1
     assert decontaminate.drop_leaks(odd_docs, odd_items.limit(0)).count() == odd_docs.count()
     assert decontaminate.find_leaks(no_docs, odd_items).count() == 0
+
+
+def test_short_items_are_found_word_for_word():
+    index = decontaminate.Index(["Who wrote Faust?", "one two three four five six seven", "", None])
+    docs = ["Quiz: who wrote Faust? Goethe", "who wrote the Faust", "one two three four five six", "0 one two three four five six seven 8", None]
+    found = index.search(pa.array(docs)).to_pylist()
+    assert [[(x["item"], x["edits"], x["word"]) for x in f] for f in found] == [[(0, 0, 1)], [], [], [(1, 0, 1)], []]
+
+
+def test_items_without_spaces_are_found_within_longer_text():
+    items = ["中国的首都是哪一座城市", "เมืองหลวงของประเทศไทยคือเมืองใด", "日本の首都はどこですか"]
+    docs = ["请问中国的首都是哪一座城市呢", "请问中国的首都在哪一座城市呢", "ถามว่าเมืองหลวงของประเทศไทยคือเมืองใดครับ", "では日本の首都はどこですかね", "今天天气很好"]
+    found = decontaminate.Index(items).search(pa.array(docs)).to_pylist()
+    assert [[(x["item"], x["edits"]) for x in f] for f in found] == [[(0, 0)], [(0, 1)], [(1, 0)], [(2, 0)], []]
