@@ -9,7 +9,8 @@ ones count as known in the next round, so they can confirm further contexts.
 The corpus-wide part works on a graph of contexts and the identifiers seen
 after them. A context is trusted for a kind when the lower confidence bound of
 the share of its identifiers known to be of that kind is high, so a handful of
-lucky hits isn't enough.
+lucky hits isn't enough. An identifier that isn't known yet but could be of the
+kind says little against the context, and counts only ``DOUBT`` of one.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tabular_prep.session import new_work_path
 
 KINDS = ("email", "ip", "card", "phone")
 TRUST = 0.7
+DOUBT = 0.1
 Z = 1.96
 
 _SPAN = "struct<kind: int, start: int, stop: int>"
@@ -180,10 +182,17 @@ def learn(hints: DataFrame, trust: float = TRUST) -> DataFrame:
     n_learned = 0
     while not unknown.isEmpty():
         kind = F.when(F.col("known") >= 0, F.col("known")).otherwise(F.col("kind"))
-        hits = [F.struct(F.lit(k).alias("kind"), F.count_if(kind == k).alias("hits")) for k in range(len(KINDS))]
-        scores = links.join(learned, "value", "left").groupBy("context").agg(F.count("*").alias("n"), F.array(*hits).alias("hits"))
+        hits = [
+            F.struct(
+                F.lit(k).alias("kind"),
+                F.count_if(kind == k).alias("hits"),
+                F.sum(F.when(kind.isNull() & (F.getbit("kinds", F.lit(k)) == 1), DOUBT).otherwise(1.0)).alias("n"),
+            )
+            for k in range(len(KINDS))
+        ]
+        scores = links.join(learned, "value", "left").groupBy("context").agg(F.array(*hits).alias("hits"))
         trusted = (
-            scores.select("context", "n", F.inline("hits"))
+            scores.select("context", F.inline("hits"))
             .select("context", "kind", _lower_bound(F.col("hits"), F.col("n")).alias("score"))
             .where(F.col("score") >= trust)
         )

@@ -87,3 +87,11 @@ def test_odd_rows(odd_docs, no_docs):
     assert cleaned.where("text LIKE '%<email>%'").count() == 1
     assert cleaned.where("text IS NULL").count() == 2
     assert pii.find_identifiers(no_docs).count() == 0
+
+
+def test_a_context_with_half_of_its_numbers_in_unusual_form_reveals_them(spark):
+    usual = [f"call me on +1 (204) 555-{1000 + i} today" for i in range(40)]
+    unusual = [f"call me on 204 555 {2000 + i} today" for i in range(40)]
+    noise = [f"order {10_000_000 + i} has part {20_000_000 + i} in stock" for i in range(40)]
+    rows = pii.find_identifiers(make_docs(spark, [*usual, *unusual, *noise])).collect()
+    assert all([s.kind for s in r.spans] == ([3] if r.doc_id < 80 else []) for r in rows)
