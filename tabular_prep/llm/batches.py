@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+PART_CHARS = 1 << 20
+_WORD_END = re.compile(r"\S(?=[ \n])")
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -37,3 +40,17 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if data is None or not len(filled):
         return np.zeros(0, np.uint8), np.zeros(len(filled) + 1, np.int64)
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def exact_parts(text: str, min_chars: int = PART_CHARS) -> Iterator[str]:
+    """A long text in parts that byte-level BPE encodes as it would the whole.
+
+    Its patterns never match across the end of a run of other characters than
+    white space, so a text may be cut there. A part is longer than ``min_chars``
+    only where the text has no such place.
+    """
+    start = 0
+    while len(text) - start > min_chars and (end := _WORD_END.search(text, start + min_chars)):
+        yield text[start : end.end()]
+        start = end.end()
+    yield text[start:]

@@ -7,13 +7,29 @@ result is large (token ids, spans), what is returned are its digests.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_prep.llm import bpe, decontaminate, kd_shards, language, passages, pii, repetition, simhash, token_lengths, url_rules
+from tabular_prep.llm import (
+    bpe,
+    decontaminate,
+    divergence,
+    fill_in_middle,
+    kd_shards,
+    language,
+    packing,
+    passages,
+    pii,
+    repetition,
+    simhash,
+    token_lengths,
+    url_rules,
+)
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
 SHARD_DIMENSIONS = ["source", "lang", "n_chars"]
 FOLDS = 5
@@ -27,6 +43,11 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 
+# DuckDB statements of two results, which tests compare with the queries
+_SQL = Path(__file__).parent / "sql"
+FILL_IN_MIDDLE_SQL = (_SQL / "fill_in_middle.sql").read_text()
+SOURCE_DIVERGENCE_SQL = (_SQL / "source_divergence.sql").read_text()
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -104,3 +125,36 @@ def token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -
     return coded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, and rebuilt from that, as digests."""
+    moved = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    rebuilt = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(rebuilt, 256).alias("restored_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens."""
+    documents = _table(spark, folder, "documents")
+    file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    cut = documents.select("doc_id", packing.token_pieces(documents, F.col("text"), file).alias("pieces"))
+    digests = F.transform("pieces", lambda p: F.struct(p["start"], p["length"], F.crc32(p["ids"]).alias("ids_crc32")))
+    tokens = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p["length"])
+    pieces = cut.select("doc_id", tokens.alias("doc_tokens"), F.inline(digests))
+    return packing.pack_pieces(pieces).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, and the terms typical of each source."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))
