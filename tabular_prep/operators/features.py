@@ -102,23 +102,34 @@ def vector_as_array(col: str) -> Column:
 # ---------------------------------------------------------------------------
 
 
-def _exploded(df: DataFrame, features: str, label: str) -> DataFrame:
-    """(position, value, label) for every vector slot of every row."""
-    return df.select(F.posexplode(vector_as_array(features)).alias("position", "value"), F.col(label).alias("label"))
-
-
-def chi_square_statistics(values: DataFrame, labels: Sequence) -> DataFrame:
-    """Pearson chi-square of value-by-label counts per position.
-
-    ``values`` has columns (position, value, label); every distinct value of a
-    position is a category. With cell counts o, value totals r, label totals c
-    and N rows the statistic is N * (sum(o^2 / (r c)) - 1), computed as
-    N * (sum over labels of T_l / c_l - 1) with T_l = sum over values of
-    o_l^2 / r. Two aggregations: per (position, value) with one counter per
-    label (combined map-side), then per position.
+# The position under which every row is counted once, whatever its vector holds.
+_ALL_ROWS = -1
+
+
+def _used_slots(df: DataFrame, features: str, label: str) -> DataFrame:
+    """(position, value, label) for the non-zero slots of every row, and one
+    entry at ``_ALL_ROWS`` for the row itself."""
+    slots = F.transform(vector_as_array(features), lambda x, i: F.struct(i.alias("position"), x.alias("value")))
+    itself = F.array(F.struct(F.lit(_ALL_ROWS).alias("position"), F.lit(1.0).alias("value")))
+    used = F.filter(slots, lambda slot: slot["value"] != 0)
+    return df.select(F.inline(F.concat(itself, used)), F.col(label).alias("label"))
+
+
+def chi_square_statistics(used: DataFrame, labels: Sequence, width: int) -> list[tuple[int, float, int]]:
+    """(position, Pearson chi-square, degrees of freedom) of value-by-label
+    counts, for each of ``width`` vector slots.
+
+    ``used`` comes from :func:`_used_slots`; every distinct value of a position
+    is a category. Zeros have no rows: their cells are the label totals less
+    the cells of all other values, so one-hot slots cost one row each time they
+    are set. With cell counts o, value totals r, label totals c and N rows the
+    statistic is N * (sum over labels of T_l / c_l - 1) with T_l = sum over
+    values of o_l^2 / r. Two aggregations: per (position, value) with one
+    counter per label (combined map-side), then per position, of which one row
+    each reaches the driver.
     """
     lab = F.col("label")
-    per_value = values.groupBy("position", "value").agg(
+    per_value = used.groupBy("position", "value").agg(
         *[F.count_if(lab == F.lit(v)).alias(f"o{i}") for i, v in enumerate(labels)],
         F.count(F.lit(1)).alias("r"),
     )
@@ -126,27 +137,32 @@ def chi_square_statistics(values: DataFrame, labels: Sequence) -> DataFrame:
     for i in range(len(labels)):
         o = F.col(f"o{i}").cast("double")
         aggs += [F.sum(o * o / F.col("r")).alias(f"t{i}"), F.sum(F.col(f"o{i}")).alias(f"c{i}")]
-    per_position = per_value.groupBy("position").agg(*aggs)
-    ratio_sum = sum((F.try_divide(F.col(f"t{i}"), F.col(f"c{i}").cast("double")) for i in range(len(labels))), F.lit(0.0))
-    return per_position.select(
-        "position",
-        (F.col("n").cast("double") * (ratio_sum - F.lit(1.0))).alias("statistic"),
-        ((F.col("n_values") - 1) * F.lit(len(labels) - 1)).cast("bigint").alias("dof"),
-    )
+    found = {r["position"]: r for r in per_value.groupBy("position").agg(*aggs).collect()}
+    if _ALL_ROWS not in found:
+        return []
+    whole = found[_ALL_ROWS]
+    out = []
+    for position in range(width):
+        row = found.get(position)
+        n_values = row["n_values"] if row else 0
+        zeros = whole["n"] - (row["n"] if row else 0)
+        ratios = 0.0
+        for i in range(len(labels)):
+            squares = row[f"t{i}"] if row else 0.0
+            if zeros:
+                squares += (whole[f"c{i}"] - (row[f"c{i}"] if row else 0)) ** 2 / zeros
+            ratios += squares / whole[f"c{i}"] if whole[f"c{i}"] else 0.0
+        out.append((position, whole["n"] * (ratios - 1.0), (n_values + (zeros > 0) - 1) * (len(labels) - 1)))
+    return out
 
 
 def rank_chi_square(
-    spark: SparkSession, stats: DataFrame, names: Sequence[str], k: int
+    spark: SparkSession, stats: Sequence[tuple[int, float, int]], names: Sequence[str], k: int
 ) -> DataFrame:
-    """Top ``k`` features: smallest p-value, then larger statistic, then smaller position.
-
-    One row per feature comes to the driver, where the chi-square tail is
-    evaluated (Spark SQL has no chi-square distribution).
-    """
-    rows = []
-    for r in stats.collect():
-        stat = max(float(r["statistic"]), 0.0)
-        rows.append((int(r["position"]), stat, int(r["dof"]), chi_square_upper_tail(stat, r["dof"])))
+    """Top ``k`` features: smallest p-value, then larger statistic, then smaller
+    position. Spark SQL has no chi-square distribution, so the driver evaluates
+    its tail, once per feature."""
+    rows = [(pos, max(stat, 0.0), dof, chi_square_upper_tail(max(stat, 0.0), dof)) for pos, stat, dof in stats]
     rows.sort(key=lambda x: (x[3], -x[1], x[0]))
     out = [(i + 1, pos, names[pos], stat, dof, p) for i, (pos, stat, dof, p) in enumerate(rows[:k])]
     schema = T.StructType(
@@ -188,10 +204,10 @@ def chi_square_select(
     ``relative_error``); a value equal to a cut goes to the upper bin.
     """
     labels = sorted(labels) if labels is not None else distinct_labels(df, label)
-    values = _exploded(df, features, label)
+    used = _used_slots(df, features, label)
     if binned:
-        values = _binned(df, values, features, len(names), skip_positions, bins, relative_error)
-    return rank_chi_square(spark, chi_square_statistics(values, labels), names, k)
+        used = _binned(df, used, features, len(names), skip_positions, bins, relative_error)
+    return rank_chi_square(spark, chi_square_statistics(used, labels, len(names)), names, k)
 
 
 def _binned(
@@ -203,6 +219,8 @@ def _binned(
     bins: int,
     relative_error: float,
 ) -> DataFrame:
+    """``values`` with bins in place of the values of all positions but ``skip``,
+    numbered so that zero lies in bin 0, which is left out like zeros are."""
     probs = [i / bins for i in range(1, bins)]
     cut_positions = [p for p in range(width) if p not in skip]
     cuts: dict[int, list[float]] = {}
@@ -218,5 +236,6 @@ def _binned(
         *[x for p, c in cuts.items() for x in (F.lit(p), F.array(*[F.lit(v) for v in c]).cast("array<double>"))]
     )
     mine = F.element_at(cut_map, F.col("position"))
-    bin_index = F.size(F.filter(mine, lambda c: c <= F.col("value"))).cast("double")
-    return values.withColumn("value", F.when(mine.isNotNull(), bin_index).otherwise(F.col("value")))
+    bin_of_zero = F.size(F.filter(mine, lambda c: c <= 0))
+    bin_index = (F.size(F.filter(mine, lambda c: c <= F.col("value"))) - bin_of_zero).cast("double")
+    return values.withColumn("value", F.when(mine.isNotNull(), bin_index).otherwise(F.col("value"))).where("value != 0")

@@ -34,13 +34,10 @@ from tabular_prep.operators.features import (
     category_labels,
     chi_square_select,
     encoding_from_counts,
-    fit_category_encoding,
-    index_categories,
-    one_hot,
     vector_as_array,
 )
 from tabular_prep.operators.profile import complete_row
-from tabular_prep.operators.sampling import rebalance_classes, split_part
+from tabular_prep.operators.sampling import collect_class_counts, rebalance_classes, split_part
 from tabular_prep.plans.district_tables import ENROLL_FEATURES, FINANCE_FEATURES, KEY, read_enroll, read_finance
 from tabular_prep.plans.panel import CODE, SEED, panel_model_rows
 from tabular_prep.session import Report, report_to, shared_dir
@@ -130,10 +127,11 @@ def prepare_model_data(
     test = assembled.where(F.col("part") == "test")
     majority = max(test_counts.values()) / n_test if n_test else 0.0
     names = {name: lay.names(categories) for name, lay in layouts.items()}
-    # Oversampling moved every class to the target's size; this ratio of
-    # original to rebalanced size undoes that shift in class probabilities.
-    n_target = train_counts.get(TARGET_CODE)
-    weights = {c: (n / n_target if n_target and c != TARGET_CODE else 1.0) for c, n in train_counts.items()}
+    # Oversampling changed the class sizes; this ratio of original to drawn rows
+    # undoes that shift in class probabilities.
+    drawn = collect_class_counts(train, CODE)
+    report.put("train_rows_after_rebalancing", sum(drawn.values()))
+    weights = {c: n / drawn[c] if drawn.get(c) else 1.0 for c, n in train_counts.items()}
     return ModelData(train, test, train_part, names, n_train, n_test, dropped, majority, weights)
 
 

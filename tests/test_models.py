@@ -12,6 +12,7 @@ from tabular_prep.functions.stats import chi_square_upper_tail
 from tabular_prep.operators import metrics, models
 from tabular_prep.operators.features import (
     FeatureLayout,
+    _used_slots,
     assemble_features,
     chi_square_select,
     fit_category_encoding,
@@ -70,6 +71,33 @@ def test_chi_square_statistics_against_python(spark, sf0001):
     assert keys == sorted(keys)
 
 
+def test_zero_slots_cost_no_rows(spark):
+    df = spark.createDataFrame([(i % 3, float(i % 5 == 0), 0.0, float(i % 7 - 3)) for i in range(210)], "label int, a double, b double, c double")
+    assembled = assemble_features(df, FeatureLayout(before=["a", "b", "c"], categorical=None, after=[]), None)
+    assert _used_slots(assembled, "features", "label").count() == 210 + 42 + 180
+    top = {r.feature_name: r for r in chi_square_select(spark, assembled, "features", "label", ["a", "b", "c"]).collect()}
+    for name in "abc":
+        stat, dof = _python_chi_square([(r[name], r.label) for r in df.collect()])
+        assert top[name].statistic == pytest.approx(stat, abs=1e-9) and top[name].dof == dof
+
+
+def test_bins_around_zero_match_bins_counted_by_hand(spark):
+    rows = [(i % 3, float((i * 37) % 101 - 50) * (i % 4 > 0)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "label int, a double")
+    assembled = assemble_features(df, FeatureLayout(before=["a"], categorical=None, after=[]), None)
+    (row,) = chi_square_select(spark, assembled, "features", "label", ["a"], binned=True, relative_error=0.0).collect()
+    cuts = sorted(set(df.approxQuantile("a", [i / 10 for i in range(1, 10)], 0.0)))
+    stat, dof = _python_chi_square([(sum(c <= a for c in cuts), y) for y, a in rows])
+    assert row.statistic == pytest.approx(stat) and row.dof == dof
+
+
+def test_class_weights_follow_the_rows_drawn(spark, sf0001):
+    data = training.model_data(spark, sf0001)
+    before = Counter(r.Edu_group1 for r in data.train_unbalanced.select("Edu_group1").collect())
+    after = Counter(r.Edu_group1 for r in data.train.select("Edu_group1").collect())
+    assert data.prior_weights == {c: n / after[c] for c, n in before.items()}
+
+
 def test_state_encoding_order_and_unseen_error(spark):
     df = spark.createDataFrame([("c",), ("c",), ("b",), ("a",)], "STATE string")
     enc = fit_category_encoding(df, "STATE")
