@@ -4,6 +4,7 @@ the new rows into the latest-version panel tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -79,11 +80,11 @@ def ingest_landing(lines: DataFrame, kind: str, root: str) -> str | None:
     new = new.checkpoint()
     if new.isEmpty():
         return None
-    run = uuid.uuid4().hex
+    run = f"r{uuid.uuid4().hex}"
     fresh = lines.join(new, ["file_name", "arrived_at"], "left_semi")
     parsed = parse_deliveries(fresh, prefix, layout).where(~F.col("blank"))
-    stored = parsed.withColumns({"run": F.lit(run), "rejected": F.col("reason").isNotNull()})
-    parquet_write(stored, f"{root}/lines/{run}", partition_by=["rejected"])
+    stored = parsed.withColumn("rejected", F.col("reason").isNotNull())
+    parquet_write(stored, f"{root}/lines/run={run}", partition_by=["rejected"])
     # One file, so that the list appears whole or not at all.
     new.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{root}/deliveries")
     return run
@@ -93,8 +94,7 @@ def stored_landing(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Parsed lines of the newest stored delivery of every file."""
     if not path_exists(spark, f"{root}/deliveries"):
         return parsed_landing(spark.createDataFrame([], LANDING_SCHEMA), kind)
-    runs = [r["run"] for r in spark.read.parquet(f"{root}/deliveries").select("run").distinct().collect()]
-    stored = union_all(*[spark.read.parquet(f"{root}/lines/{run}") for run in runs])
+    stored = spark.read.parquet(f"{root}/lines")
     return stored.join(_deliveries(spark, root), ["file_name", "arrived_at", "run"], "left_semi").drop("run", "rejected")
 
 
@@ -118,22 +118,26 @@ def landing_incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     replaced, and what is stored afterwards, per kind."""
     lines = read_landing(spark, folder)
     root = new_work_path(spark, "incremental_ingest")
-    quarter = F.to_date(F.date_trunc("quarter", "arrived_at"))
+    quarter = F.to_date(F.date_trunc("quarter", F.to_utc_timestamp("arrived_at", F.current_timezone())))
     arrivals = lines.select(quarter.alias("quarter"), "file_name", "arrived_at").distinct()
     counts = [F.count_if(F.col("file_name").startswith(prefix)).alias(kind) for kind, (prefix, _) in LAYOUTS.items()]
     totals = {kind: (0, 0) for kind in LAYOUTS}
     report = []
     for row in arrivals.groupBy("quarter").agg(*counts).orderBy("quarter").collect():
+        start = dt.datetime.combine(row["quarter"], dt.time(), dt.timezone.utc)
+        end = start.replace(year=start.year + start.month // 10, month=(start.month + 2) % 12 + 1)
+        arrived = lines.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end)))
         for kind in LAYOUTS:
             added, (before, rejects) = 0, totals[kind]
             after = before
             if row[kind]:
                 place = f"{root}/{kind}"
-                run = ingest_landing(lines.where(quarter == F.lit(row["quarter"])), kind, place)
+                run = ingest_landing(arrived, kind, place)
                 found = stored_landing(spark, place, kind).groupBy(F.col("reason").isNull().alias("valid")).count().collect()
                 sizes = {r["valid"]: r["count"] for r in found}
                 after, rejects = sizes.get(True, 0), sizes.get(False, 0)
-                added = spark.read.parquet(f"{place}/lines/{run}").where(~F.col("rejected")).count() if run else 0
+                if run:
+                    added = spark.read.parquet(f"{place}/lines/run={run}").where(~F.col("rejected")).count()
             totals[kind] = (after, rejects)
             report.append((row["quarter"], kind, row[kind], added, before + added - after, after, rejects))
     columns = "quarter_start date, kind string, deliveries bigint, rows_added bigint, rows_removed bigint, rows_stored bigint, rejects_stored bigint"

@@ -287,9 +287,15 @@ def test_ingest_in_steps_equals_one_full_ingest(spark, sf001, scratch, kind):
     assert landing.ingest_landing(lines, kind, f"{scratch}/steps") is None
 
 
-def test_incremental_ingest_adds_up(spark, sf001):
-    lines = read_landing(spark, sf001)
-    rows = sorted(landing.landing_incremental_ingest(spark, sf001).collect())
+def test_incremental_ingest_adds_up_in_any_time_zone(spark, sf0001):
+    lines = read_landing(spark, sf0001)
+    utc = {r[0] for r in lines.select(F.to_date(F.date_trunc("quarter", "arrived_at"))).distinct().collect()}
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        rows = sorted(landing.landing_incremental_ingest(spark, sf0001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert {r.quarter_start for r in rows} == utc
     for kind in landing.LAYOUTS:
         runs, stored = [r for r in rows if r.kind == kind], 0
         for r in runs:
@@ -297,3 +303,18 @@ def test_incremental_ingest_adds_up(spark, sf001):
             assert r.rows_stored == stored
         assert stored == landing.landing_rows(lines, kind).count()
         assert runs[-1].rejects_stored == landing.rejected_lines(landing.parsed_landing(lines, kind)).count()
+
+
+def test_stored_lines_are_one_scan_however_many_runs(spark, sf0001, scratch):
+    lines = read_landing(spark, sf0001)
+    files = sorted(r[0] for r in lines.where("file_name LIKE 'landing/enroll/%'").select("file_name").distinct().collect())
+
+    def scans():
+        return landing.stored_landing(spark, scratch, "enroll")._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+    for name in files[:2]:
+        landing.ingest_landing(lines.where(F.col("file_name") == name), "enroll", scratch)
+    after_two = scans()
+    for name in files[2:6]:
+        landing.ingest_landing(lines.where(F.col("file_name") == name), "enroll", scratch)
+    assert scans() == after_two > 0
