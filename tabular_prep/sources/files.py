@@ -98,13 +98,16 @@ def csv_write(df: DataFrame, path: str, mode: str = "error") -> None:
     Text with commas, quotes, line breaks or outer spaces is quoted, and so is
     an empty text; NULL is an empty unquoted field. Spark's own writer leaves
     outer spaces unquoted, so lines are put together here and written as text,
-    with the header in front of the first row of every file."""
+    with the header in front of the first row of every file, or alone where
+    there are no rows."""
     header = ",".join(f'"{c.replace(chr(34), chr(34) * 2)}"' if _NEEDS_QUOTES.search(c) else c for c in df.columns)
     line = F.concat_ws(",", *[_csv_field(f) for f in df.schema.fields])
     # The lower 33 bits number the rows of a partition, and each partition is one file.
     first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
     lines = df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
-    lines.write.mode(mode).option("lineSep", "\n").text(path)
+    if df.isEmpty():
+        lines = df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1)
+    lines.write.mode(mode).options(lineSep="\n", maxRecordsPerFile=0).text(path)
 
 
 def csv_read_lossless(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabular_prep.operators.versions import duplicate_key_audit, latest_by_key
@@ -121,3 +122,15 @@ def test_csv_text_quotes_what_needs_it(spark, scratch):
     want = 's,n,t\n"  pad  ",1,x\n,2,""\n"a ""b"", c",,"line\nbreak"\nplain text,3,é\n'
     assert part.read_text() == want
     assert sorted(map(repr, csv_read_lossless(spark, f"{scratch}/csv", df.schema).collect())) == sorted(map(repr, df.collect()))
+
+
+@pytest.mark.parametrize("n", [0, 10])
+def test_csv_keeps_every_row_whatever_the_file_limit(spark, scratch, n):
+    df = spark.range(n).select(F.col("id"), F.lit("a,b").alias("text"))
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "4")
+    try:
+        csv_write(df, f"{scratch}/csv")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert "".join(p.read_text() for p in Path(f"{scratch}/csv").glob("part-*")).startswith("id,text\n")
+    assert sorted(csv_read_lossless(spark, f"{scratch}/csv", df.schema).collect()) == sorted(df.collect())
