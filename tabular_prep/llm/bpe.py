@@ -11,6 +11,7 @@ fixed number of pieces.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import duckdb
@@ -24,15 +25,15 @@ from pyspark.sql import functions as F
 from tabular_prep.llm.batches import text_slices
 
 # White space as Unicode defines it; Java's \s would only know the ASCII part.
-_S = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+WHITE_SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-    rf"| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
+    rf"| ?[^{WHITE_SPACE}\p{{L}}\p{{N}}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+"
 )
 ENCODED = "n_tokens long, ids binary, decoded binary"
 MAX_REMEMBERED = 1_000_000
 LONG_PIECE = 1024
-BATCH = 2000
+SLICE_PIECES = 1 << 19
 SLICE_BYTES = 1 << 19  # of distinct pieces in one query, which keeps its states within DuckDB's memory
 
 # One contraction a step and piece. A piece is a row with its list of tokens, of
@@ -183,28 +184,43 @@ def _joined(values: np.ndarray, bounds: np.ndarray, order: np.ndarray) -> tuple[
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shift, lengths)], np.append(0, ends)
 
 
+def _small_slices(pieces: pa.Array) -> Iterator[pa.Array]:
+    for start in range(0, len(pieces), SLICE_PIECES):
+        yield from text_slices(pieces.slice(start, SLICE_PIECES))
+
+
 def _encode_batch(texts: pa.Array, coder: Coder) -> pa.Array:
-    """``texts``: the pieces of each text in order."""
-    filled = pc.fill_null(texts, [])
-    pieces = filled.flatten().dictionary_encode()
-    ids, back = coder.recall(pieces.dictionary)
-    order = pieces.indices.to_numpy()
-    bounds = np.append(0, np.cumsum(pc.list_value_length(filled).to_numpy()))
-    tokens, token_at = _joined(ids.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy())), order)
-    sizes = np.append(0, np.cumsum(pc.binary_length(back).to_numpy()))
-    chars, char_at = _joined(np.frombuffer(b"".join(back.to_pylist()), np.uint8), sizes, order)
-
-    def blobs(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        return pa.Array.from_buffers(
-            pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
-        )
+    """``texts``: the pieces of each text in order.
+
+    Pieces are encoded a few megabytes at a time, whichever texts they belong to,
+    so that beside the result only little is in memory.
+    """
+    lengths = pc.fill_null(pc.list_value_length(texts), 0).to_numpy(zero_copy_only=False)
+    ends = np.append(0, np.cumsum(lengths, dtype=np.int64))  # the piece that each text begins with
+    token_ends, char_ends = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
+    tokens, chars = [], []
+    done = n_tokens = n_chars = 0
+    for part in _small_slices(texts.flatten()):
+        pieces = part.dictionary_encode()
+        ids, back = coder.recall(pieces.dictionary)
+        order = pieces.indices.to_numpy()
+        id_at = np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy()))
+        found, token_at = _joined(ids.flatten().to_numpy(), id_at, order)
+        sizes = np.append(0, np.cumsum(pc.binary_length(back).to_numpy()))
+        spelled, char_at = _joined(np.frombuffer(b"".join(back.to_pylist()), np.uint8), sizes, order)
+        here = (ends > done) & (ends <= done + len(part))
+        token_ends[here] = n_tokens + token_at[ends[here] - done]
+        char_ends[here] = n_chars + char_at[ends[here] - done]
+        tokens.append(found.astype("<u4"))
+        chars.append(spelled)
+        done, n_tokens, n_chars = done + len(part), n_tokens + len(found), n_chars + len(spelled)
+
+    def blobs(data: list[np.ndarray], offsets: np.ndarray) -> pa.Array:
+        whole = np.concatenate(data) if data else np.zeros(0, np.uint8)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(whole)])
 
     return pa.StructArray.from_arrays(
-        [
-            pa.array(np.diff(token_at[bounds]), pa.int64()),
-            blobs(tokens.astype("<u4"), 4 * token_at[bounds]),
-            blobs(chars, char_at[bounds]),
-        ],
+        [pa.array(np.diff(token_ends), pa.int64()), blobs(tokens, 4 * token_ends), blobs(chars, char_ends)],
         names=["n_tokens", "ids", "decoded"],
     )
 
@@ -225,14 +241,12 @@ def encode_column(docs: DataFrame, text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf(ENCODED)
     def encode(pieces: pa.Array) -> pa.Array:
-        coder = _coder(shared)
-        parts = [_encode_batch(pieces.slice(i, BATCH), coder) for i in range(0, len(pieces), BATCH)]
-        return pa.concat_arrays(parts) if parts else _encode_batch(pieces, coder)
+        return _encode_batch(pieces, _coder(shared))
 
     return encode.asNondeterministic()(F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0)))
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` with the token ids of its whole text and the bytes decoded from them, one row per document."""
+    """``doc_id`` with the token ids of its whole text and the bytes decoded from them, one row per row of ``docs``, repeated ones too."""
     coded = docs.select(F.col(id_col).alias("doc_id"), encode_column(docs, F.col(text_col), vocabulary).alias("coded"))
     return coded.select("doc_id", "coded.*")
