@@ -9,18 +9,15 @@ of steps that grows with the logarithm of the group.
 
 from __future__ import annotations
 
-import os
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from tokenizers import Tokenizer
 
-from tabular_prep.llm.batches import exact_parts, text_slices
+from tabular_prep.llm.batches import text_slices
+from tabular_prep.llm.bpe import read_ranks
+from tabular_prep.llm.token_lengths import Encoder, shared_encoder
 
 CAPACITY = 1024
 GROUP = 50_000  # pieces packed together, on average
@@ -28,36 +25,26 @@ END = 0
 PIECES = "array<struct<start: long, length: long, ids: binary>>"
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(shared: Broadcast) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    tokenizer = Tokenizer.from_str(shared.value)
-    tokenizer.encode_special_tokens = True  # what looks like a special token in a text is text
-    return tokenizer
-
-
-def _ids(text: str, tokenizer: Tokenizer) -> np.ndarray:
-    found = (tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids for part in exact_parts(text))
-    return np.concatenate([*(np.array(x, "<u4") for x in found), np.array([END], "<u4")])
+def _ids(text: str, encoder: Encoder) -> np.ndarray:
+    return np.concatenate([*(np.array(x, "<u4") for x in encoder.encode(text)), np.array([END], "<u4")])
 
 
-def token_pieces(docs: DataFrame, text: Column, tokenizer_file: str, capacity: int = CAPACITY) -> Column:
+def token_pieces(docs: DataFrame, text: Column, vocabulary: str, capacity: int = CAPACITY) -> Column:
     """Array of the pieces that a whole text is cut into after each ``capacity``
     tokens: ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit
     integers). Token ``END`` closes every text; a null text has only that.
 
-    Only the driver reads ``tokenizer_file``; its size bounds what tasks get.
+    Only the driver reads ``vocabulary``, a rank file; its size bounds what tasks get.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     @F.arrow_udf(PIECES)
     def cut(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(shared)
+        encoder = shared_encoder(shared)
         starts, lengths, ids, per_text = [], [], [], []
         for part in text_slices(texts):
             for text in part:
-                found = _ids(text.as_py() or "", tokenizer)
+                found = _ids(text.as_py() or "", encoder)
                 at = range(0, len(found), capacity)
                 pieces = [found[i : i + capacity] for i in at]
                 starts += at

@@ -29,7 +29,6 @@ from tabular_prep.llm import (
 )
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
 SHARD_DIMENSIONS = ["source", "lang", "n_chars"]
 FOLDS = 5
@@ -142,11 +141,10 @@ def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
     documents = _table(spark, folder, "documents")
-    file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    cut = documents.select("doc_id", packing.token_pieces(documents, F.col("text"), file).alias("pieces"))
+    cut = documents.select("doc_id", packing.token_pieces(documents, F.col("text"), _vocabulary(vocabulary)).alias("pieces"))
     digests = F.transform("pieces", lambda p: F.struct(p["start"], p["length"], F.crc32(p["ids"]).alias("ids_crc32")))
     tokens = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p["length"])
     pieces = cut.select("doc_id", tokens.alias("doc_tokens"), F.inline(digests))

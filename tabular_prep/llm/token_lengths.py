@@ -7,7 +7,9 @@ truncated totals for every limit, without going back to the texts.
 
 from __future__ import annotations
 
-from functools import lru_cache
+import re
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import tiktoken
@@ -15,15 +17,41 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabular_prep.llm.bpe import read_ranks
+from tabular_prep.llm.batches import exact_parts
+from tabular_prep.llm.bpe import WHITE_SPACE, read_ranks
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK = 512
+_LONG_SPACE = re.compile(f"[{WHITE_SPACE}]{{500000,}}")  # the library gives up at a million
+
+
+class Encoder:
+    """The library's encoder, for texts of any length and any white space."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def whole(self) -> tiktoken.Encoding:
+        """Takes a text as one piece."""
+        return tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def encode(self, text: str) -> Iterator[list[int]]:
+        """Token ids of consecutive parts of a text."""
+        for part in exact_parts(text):
+            while len(part) >= 500_000 and (space := _LONG_SPACE.search(part)):
+                # the pattern leaves the last white space to the word that follows
+                end = space.end() - (space.end() < len(part))
+                yield self.words.encode_ordinary(part[: space.start()])
+                yield self.whole.encode_ordinary(part[space.start() : end])
+                part = part[end:]
+            yield self.words.encode_ordinary(part)
 
 
 @lru_cache(maxsize=1)
-def _encoding(shared: Broadcast) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+def shared_encoder(shared: Broadcast) -> Encoder:
+    return Encoder(shared.value)
 
 
 def token_count(docs: DataFrame, text: Column, vocabulary: str) -> Column:
@@ -32,14 +60,14 @@ def token_count(docs: DataFrame, text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        encode = _encoding(shared).encode_ordinary
-        return pa.array((len(encode(x.as_py() or "")) for x in texts), pa.int64())
+        encode = shared_encoder(shared).encode
+        return pa.array((sum(map(len, encode(x.as_py() or ""))) for x in texts), pa.int64())
 
     return count(text)
 
 
 def length_histogram(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
-    """(n_tokens, n_docs) for every encoded length that occurs."""
+    """(n_tokens, n_docs) for every encoded length that occurs; repeated rows count each time."""
     return docs.select(token_count(docs, F.col(text_col), vocabulary).alias("n_tokens")).groupBy("n_tokens").agg(
         F.count("*").alias("n_docs")
     )

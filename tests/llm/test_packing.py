@@ -13,12 +13,14 @@ from tokenizers import Tokenizer
 
 from tabular_prep.llm import batches, packing, queries
 
-PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), queries.TOKENIZER)
+FOLDER = os.environ.get("TOKENIZER_DIR", "")
+PATH = os.path.join(FOLDER, queries.VOCABULARY)
 
 
 @pytest.fixture(scope="module")
 def library():
-    tokenizer = Tokenizer.from_file(PATH)
+    """Another library with the same vocabulary."""
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     return tokenizer
 

@@ -28,3 +28,18 @@ def test_odd_rows(odd_docs, no_docs):
     rows = token_lengths.context_limits(token_lengths.length_histogram(odd_docs, PATH)).collect()
     assert sum(r.n_docs for r in rows) == odd_docs.count()
     assert token_lengths.context_limits(token_lengths.length_histogram(no_docs, PATH)).count() == 0
+
+
+def test_parts_and_long_white_space_encode_as_one_text():
+    encoder = token_lengths.Encoder(bpe.read_ranks(PATH))
+
+    def ids(text):
+        return [i for part in encoder.encode(text) for i in part]
+
+    text = "one" + " " * 600_000 + "two" + "\n" * 700_000 + " three" + "\u3000" * 500_001
+    assert ids(text) == encoder.words.encode_ordinary(text)
+    text = "some words and é 😀 " * 150_000
+    assert ids(text) == encoder.words.encode_ordinary(text)
+    run = ids(" " * 1_099_999)
+    assert ids(" " * 1_100_000 + "word") == run + encoder.words.encode_ordinary(" word")
+    assert encoder.words.decode(run) == " " * 1_099_999
