@@ -9,8 +9,13 @@ ones count as known in the next round, so they can confirm further contexts.
 The corpus-wide part works on a graph of contexts and the identifiers seen
 after them. A context is trusted for a kind when the lower confidence bound of
 the share of its identifiers known to be of that kind is high, so a handful of
-lucky hits isn't enough. An identifier that isn't known yet but could be of the
-kind says little against the context, and counts only ``DOUBT`` of one.
+lucky hits isn't enough. After two words, an identifier that isn't known yet but
+could be of the kind says little against them, and counts only ``DOUBT`` of one;
+a single word ("on") stands before too many things for that.
+
+The longest context with ``EVIDENCE`` different identifiers decides on what
+follows it: "opened on" overrules "on". A value in several contexts is of a kind
+if at least half of them say so.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from tabular_prep.session import new_work_path
 KINDS = ("email", "ip", "card", "phone")
 TRUST = 0.7
 DOUBT = 0.1
+EVIDENCE = 20
 Z = 1.96
 
 _SPAN = "struct<kind: int, start: int, stop: int>"
@@ -40,11 +46,16 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 
-# What an identifier in unusual form can look like.
-_LOOSE_EMAIL = re.compile(r"[^\s@<>\"]{1,64}@[^\s@<>\"]{1,255}")
-_LOOSE_NUMBER = re.compile(r"(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}|\(?[0-9][0-9\x20().-]{4,40}[0-9]")
+# What an identifier in unusual form can look like. Whole runs are matched; their
+# length is judged afterwards.
+_LOOSE_EMAIL = re.compile(r"(?<![^\s@<>\"])[^\s@<>\"]++@[^\s@<>\"]++")
+_LOOSE_NUMBER = re.compile(r"(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}|\(?[0-9][0-9\x20().-]{4,}[0-9]")
+_DATE = re.compile(r"[0-9]{1,2}([./-])[0-9]{1,2}\1(?:[0-9]{2}){1,2}|[0-9]{4}([./-])[0-9]{1,2}\2[0-9]{1,2}")
 _BEFORE = 64
 
+# A long value with digits given to something called a key, token, secret or password.
+_SECRET = re.compile(r"(?i:key|token|secret|password|passwd)[\"']?\s?[:=]\s?[\"']?(?=[A-Za-z+/_=-]*[0-9])([A-Za-z0-9+/_=-]{16,})")
+
 
 def luhn(digits: str) -> bool:
     total = sum(map(int, digits[-1::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -87,7 +98,9 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 def _possible(value: str) -> int:
     """Kinds that an identifier in unusual form could be of, as bits."""
     if "@" in value:
-        return 1
+        return int(len(value) <= 320 and value.index("@") <= 64)  # the longest that mail servers take
+    if _DATE.fullmatch(value):
+        return 0
     if ":" in value:
         return 2
     n = len(_digits(value))
@@ -96,8 +109,10 @@ def _possible(value: str) -> int:
 
 def _contexts(text: str, start: int) -> list[str]:
     """The last word, and the last two, before a position."""
-    words = text[max(0, start - _BEFORE) : start].lower().split()[-2:]
-    return [" ".join(words[-k:]) for k in range(1, len(words) + 1)]
+    size = _BEFORE
+    while len(words := text[max(0, start - size) : start].lower().split()) < 3 and size < start:
+        size *= 4
+    return [" ".join(words[-k:]) for k in range(1, 1 + min(2, len(words)))]
 
 
 def _find(text: str | None) -> dict:
@@ -172,37 +187,39 @@ def learn(hints: DataFrame, trust: float = TRUST) -> DataFrame:
 
     ``hints`` has ``value``, ``kinds``, ``known`` and ``contexts``. Scoring
     alternates between the two sides of the graph: contexts are scored by the
-    known identifiers after them, then unknown identifiers after a trusted
-    context become known. It ends when a round finds nothing new. Both sides
+    known identifiers after them, then unknown identifiers after trusted
+    contexts become known. It ends when a round finds nothing new. Both sides
     are aggregates, so a context with very many identifiers is no burden.
     """
-    links = hints.select(F.explode("contexts").alias("context"), "value", "kinds", "known").distinct().checkpoint()
-    unknown = links.where("known < 0")
+    seen = hints.select("value", "kinds", "known", "contexts").distinct().checkpoint()
+    links = seen.select(F.explode("contexts").alias("context"), "value", "kinds", "known").distinct().checkpoint()
+    unknown = seen.where("known < 0")
     learned = unknown.select("value", F.lit(0).alias("kind")).limit(0)
     n_learned = 0
     while not unknown.isEmpty():
         kind = F.when(F.col("known") >= 0, F.col("known")).otherwise(F.col("kind"))
-        hits = [
-            F.struct(
-                F.lit(k).alias("kind"),
-                F.count_if(kind == k).alias("hits"),
-                F.sum(F.when(kind.isNull() & (F.getbit("kinds", F.lit(k)) == 1), DOUBT).otherwise(1.0)).alias("n"),
-            )
-            for k in range(len(KINDS))
-        ]
-        scores = links.join(learned, "value", "left").groupBy("context").agg(F.array(*hits).alias("hits"))
-        trusted = (
-            scores.select("context", F.inline("hits"))
-            .select("context", "kind", _lower_bound(F.col("hits"), F.col("n")).alias("score"))
-            .where(F.col("score") >= trust)
+        doubt = F.when(F.col("context").contains(" "), DOUBT).otherwise(1.0)
+        scores = []
+        for k in range(len(KINDS)):
+            others = F.sum(F.when(kind.isNull() & (F.getbit("kinds", F.lit(k)) == 1), doubt).otherwise(1.0))
+            scores.append(F.struct(F.lit(k).alias("kind"), _lower_bound(F.count_if(kind == k), others).alias("score")))
+        judged = (
+            links.join(learned, "value", "left").groupBy("context").agg(F.count("*").alias("n"), F.array(*scores).alias("scores"))
+        ).where(F.col("n") >= EVIDENCE)
+        decided = (
+            unknown.select("value", "kinds", "contexts", F.posexplode("contexts").alias("longer", "context"))
+            .join(judged, "context")
+            .groupBy("value", "kinds", "contexts")
+            .agg(F.max_by("scores", "longer").alias("scores"))
         )
-        learned = (
-            unknown.join(trusted, "context")
+        votes = (
+            decided.select("value", "kinds", F.inline("scores"))
             .where("getbit(kinds, kind) = 1")
-            .groupBy("value")
-            .agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
-            .checkpoint()
+            .groupBy("value", "kind")
+            .agg(F.avg((F.col("score") >= trust).cast("int")).alias("share"), F.max("score").alias("score"))
+            .where("share >= 0.5")
         )
+        learned = votes.groupBy("value").agg(F.max_by("kind", F.struct("share", "score", "kind")).alias("kind")).checkpoint()
         before, n_learned = n_learned, learned.count()
         if n_learned <= before:
             break
@@ -252,25 +269,29 @@ def written_out(spans: Column) -> Column:
 def _redact(text: str | None, more: list | None) -> str | None:
     if not text:
         return text
-    spans = sorted([(s, e, k) for k, s, e in known_spans(text)] + [(m["start"], m["stop"], m["kind"]) for m in more or ()])
+    spans = [(s, e, KINDS[k]) for k, s, e in known_spans(text)] + [(m["start"], m["stop"], KINDS[m["kind"]]) for m in more or ()]
+    if "=" in text or ":" in text:
+        spans += [(*m.span(1), "secret") for m in _SECRET.finditer(text)]
     parts, free = [], 0
-    for start, stop, kind in spans:
+    for start, stop, kind in sorted(spans):
         if start >= free:
-            parts += [text[free:start], f"<{KINDS[kind]}>"]
+            parts += [text[free:start], f"<{kind}>"]
         free = max(free, stop)
     return "".join([*parts, text[free:]]) if parts else text
 
 
 def redact(docs: DataFrame, trust: float = TRUST) -> DataFrame:
     """``docs`` with every identifier in ``text`` replaced by its kind in angle
-    brackets, and ``n_chars``, if there, set to the new length. Overlapping spans
+    brackets, secrets such as access tokens by ``<secret>``, and ``n_chars``, if there, set to the new length. Overlapping spans
     are replaced together. All other columns and rows stay as they are."""
 
     @F.arrow_udf("string")
     def clean(texts: pa.Array, more: pa.Array) -> pa.Array:
         return pa.array((_redact(t.as_py(), m.as_py()) for t, m in zip(texts, more)), pa.string())
 
-    more = _revealed(_scan(docs, "doc_id", "text"), trust).select(F.col("digest").alias("_digest"), F.col("more").alias("_more"))
-    joined = docs.join(more, F.md5(docs["text"]) == more["_digest"], "left")
-    cleaned = joined.withColumn("text", clean.asNondeterministic()(docs["text"], more["_more"])).select(docs.columns)
+    # Columns of any name may come in, so those added here must differ from all of them.
+    digest, more = (name + "_" * max(map(len, docs.columns)) for name in ("digest", "more"))
+    revealed = _revealed(_scan(docs, "doc_id", "text"), trust).withColumnsRenamed({"digest": digest, "more": more})
+    joined = docs.join(revealed, F.md5("text") == F.col(digest), "left")
+    cleaned = joined.withColumn("text", clean.asNondeterministic()(F.col("text"), F.col(more))).select(docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned

@@ -95,3 +95,30 @@ def test_a_context_with_half_of_its_numbers_in_unusual_form_reveals_them(spark):
     noise = [f"order {10_000_000 + i} has part {20_000_000 + i} in stock" for i in range(40)]
     rows = pii.find_identifiers(make_docs(spark, [*usual, *unusual, *noise])).collect()
     assert all([s.kind for s in r.spans] == ([3] if r.doc_id < 80 else []) for r in rows)
+
+
+def test_the_longest_context_with_evidence_decides(spark):
+    phones = [f"call me on +1 (204) 555-{1000 + i} now" for i in range(200)]
+    dates = [f"the shop opened on {i % 28 + 1:02}.{i % 12 + 1:02}.{1900 + i % 99} in town" for i in range(300)]
+    parts = [f"it runs on 55{i % 10} 20{i % 7}-{1000 + i} only" for i in range(300)]
+    loose = [f"call me on 204 555 {3000 + i} now" for i in range(100)]
+    rare = [f"w{i} on 204 555 {6000 + i}" for i in range(30)]
+    docs = make_docs(spark, [*phones, *loose, *dates, *parts, *rare])
+    rows = pii.find_identifiers(docs).collect()
+    assert all([s.kind for s in r.spans] == ([3] if r.doc_id < 300 else []) for r in rows)
+
+
+def test_long_runs_are_judged_whole(spark):
+    base = [f"mail me at someone{i}@example.com" for i in range(40)]
+    odd = ["mail me at " + "é" * 65 + "@example.com", "mail me at " + "é" * 64 + "@example.com", "mail me at 1" + " 2" * 40 + "@x"]
+    rows = pii.find_identifiers(make_docs(spark, [*base, *odd])).orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r.spans] for r in rows[40:]] == [[], [(0, 11, len(odd[1]))], []]
+
+
+def test_secrets_and_clashing_columns(spark):
+    secret = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"  # made up
+    docs = make_docs(spark, [f'x\ntoken = "{secret}"\ny', f"API_KEY: {secret}", "the key: internationalisation", "token = 12"])
+    docs = docs.withColumnsRenamed({"kept": "_more", "fp": "_digest", "node": "more", "digest": "digest_"})
+    rows = pii.redact(docs).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ['x\ntoken = "<secret>"\ny', "API_KEY: <secret>", "the key: internationalisation", "token = 12"]
+    assert rows[0]._more == "a" and rows[0].digest_ == "d"
