@@ -127,6 +127,43 @@ def enrolment_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
     return repair_counts(rows)
 
 
+# ---------------------------------------------------------------------------
+# Every district-year as it was known at any time
+# ---------------------------------------------------------------------------
+
+
+def known_history(enroll: DataFrame, finance: DataFrame) -> DataFrame:
+    """One row for each time at which a load of either table touched a
+    district-year, with what both tables said from then until ``known_to``.
+
+    Both tables are reduced to one row per district-year and load time, then a
+    single sorted pass carries the last version of each side forward. Rows
+    without a YEAR are left out; a side without a version yet is NULL."""
+    sides = {"enroll": (enroll, ["A_A_A", "G09_G12_A_A"]), "finance": (finance, ["TOTALREV"])}
+    loads = []
+    for side, (table, values) in sides.items():
+        version = F.struct(F.col("LOADED_AT").alias(f"{side}_loaded_at"), *values)
+        rows = table.where(F.col("YEAR").isNotNull())
+        loads.append(rows.select(*DISTRICT_YEAR, "LOADED_AT", "PRIMARY_KEY", version.alias(side)))
+    both = loads[0].unionByName(loads[1], allowMissingColumns=True)
+    last_named = [F.max_by(s, F.when(F.col(s).isNotNull(), F.col("PRIMARY_KEY"))).alias(s) for s in sides]
+    times = both.groupBy(*DISTRICT_YEAR, F.col("LOADED_AT").alias("known_from")).agg(*last_named)
+    order = Window.partitionBy(*DISTRICT_YEAR).orderBy("known_from")
+    return times.select(
+        *DISTRICT_YEAR,
+        "known_from",
+        F.lead("known_from").over(order).alias("known_to"),
+        *[F.last(s, ignorenulls=True).over(order).alias(s) for s in sides],
+    ).select(*DISTRICT_YEAR, "known_from", "known_to", "enroll.*", "finance.*")
+
+
+def panel_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Pupils and revenue of every district-year, with the time for which each
+    state of knowledge held. ``known_from <= t AND (known_to > t OR known_to IS
+    NULL)`` gives the panel as it was known at time ``t``."""
+    return known_history(read_enroll(spark, folder), read_finance(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Totals as they stood at the end of each load year
 # ---------------------------------------------------------------------------

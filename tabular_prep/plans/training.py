@@ -36,6 +36,7 @@ from tabular_prep.operators.features import (
     encoding_from_counts,
     vector_as_array,
 )
+from tabular_prep.operators.importance import permutation_accuracy, shuffled
 from tabular_prep.operators.profile import complete_row
 from tabular_prep.operators.sampling import collect_class_counts, rebalance_classes, split_part
 from tabular_prep.plans.district_tables import ENROLL_FEATURES, FINANCE_FEATURES, KEY, read_enroll, read_finance
@@ -54,6 +55,7 @@ NO_LABEL_INPUTS_LAYOUT = FeatureLayout(
 SHARES_LAYOUT = FeatureLayout(
     before=ENROLL_FEATURES, categorical="STATE", after=[*FINANCE_FEATURES, "FEDREV_prop", "TLOCREV_prop"]
 )
+WITH_RANDOM_LAYOUT = FeatureLayout(before=ENROLL_FEATURES, categorical="STATE", after=[*FINANCE_FEATURES, "random"])
 
 
 @dataclass
@@ -195,8 +197,8 @@ def fit_linear(data: ModelData, features: str = "features"):
     return models.linear_regression(data.train, features, CODE)
 
 
-def corrected_predictions(model, data: ModelData) -> DataFrame:
-    """Score the test part with a tree or forest fitted on the rebalanced part.
+def corrected_predictions(model, data: ModelData, rows: DataFrame | None = None) -> DataFrame:
+    """Score ``rows``, by default the test part, with a tree or forest fitted on the rebalanced part.
 
     Class probabilities of trees are class frequencies in their leaves
     (averaged over the trees of a forest); after oversampling those describe
@@ -206,7 +208,7 @@ def corrected_predictions(model, data: ModelData) -> DataFrame:
     prior); the prediction is the most probable class, ties to the smaller
     code. ``probability`` holds the corrected probabilities of codes 1, 2, 3.
     """
-    scored = model.transform(data.test)
+    scored = model.transform(data.test if rows is None else rows)
     weights = F.array(*[F.lit(float(data.prior_weights.get(c, 0.0))) for c in CLASSES])
     # Labels are the codes 1..3, so slot 0 of the probability vector is an empty class.
     raw = F.slice(vector_as_array("probability"), 2, len(CLASSES))
@@ -391,6 +393,28 @@ def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return _compare(spark, data, {"base": "features", "shares": "features_shares"})
 
 
+def feature_importance(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """Held-out accuracy that tree and forest lose when the values of one feature
+    are exchanged among the test rows, the whole state encoding being one. A
+    feature ``random`` shows how far chance alone goes. Features that a model
+    doesn't split on lose nothing and aren't scored."""
+    rows = panel_rows_with_district(spark, folder).withColumn("random", F.rand(SEED + 1))
+    data = prepare_model_data(rows, {"features": WITH_RANDOM_LAYOUT})
+    groups: dict[str, list[int]] = {name: [] for name in [*BASE_LAYOUT.numeric_columns(), "STATE", "random"]}
+    for position, name in enumerate(data.names["features"]):
+        groups[name.split("=")[0]].append(position)
+    test, n = shuffled(data.test.select(CODE, "features"), seed)
+    out = []
+    for name, model in (("decision_tree", fit_tree(data)), ("random_forest", fit_forest(data))):
+        splits = set(model.featureImportances.indices.tolist())
+        used = {g: at for g, at in groups.items() if splits & set(at)}
+        found = permutation_accuracy(
+            test, n, "features", CODE, used | {"": [-1]}, lambda df, m=model: corrected_predictions(m, data, df), seed=seed
+        )
+        out += [(name, g, found[""] - found.get(g, found[""]), found[""]) for g in groups if found]
+    return spark.createDataFrame(out, "model string, feature string, importance double, test_accuracy double")
+
+
 def feature_assembly(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered feature vector of every complete modelling row, as an array.
 

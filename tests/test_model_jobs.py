@@ -6,7 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tabular_prep.operators import models
+from tabular_prep.operators.features import FeatureLayout, assemble_features
+from tabular_prep.operators.importance import permutation_accuracy, shuffled
 from tabular_prep.plans import training
 
 
@@ -69,3 +73,29 @@ def test_binned_ranking_is_close_to_exact_deciles(spark, sf001):
         cuts = np.unique(np.quantile(values, np.arange(1, 10) / 10, method="inverted_cdf"))
         exact = _chi_square(np.searchsorted(cuts, values, side="right").tolist(), labels)
         assert kept.statistic == pytest.approx(exact, rel=0.02)
+
+
+def test_importance_of_planted_features(spark):
+    """Made-up rows: the label follows ``a`` alone, ``b`` and ``c`` say nothing."""
+    rows = spark.range(4_000).select(
+        (F.col("id") % 3 + 1).cast("int").alias("label"), (F.col("id") % 3).cast("double").alias("a"), F.rand(3).alias("b"), F.rand(4).alias("c")
+    )
+    assembled = assemble_features(rows, FeatureLayout(before=["a", "b", "c"], categorical=None, after=[]), None).select("label", "features")
+    model = models.decision_tree(assembled, "features", "label")
+    test, n = shuffled(assembled)
+    assert n == 4_000 and sorted(r.place for r in test.collect()) == list(range(n))
+    groups = {"a": [0], "b": [1], "b and c": [1, 2], "none": [-1]}
+    found = permutation_accuracy(test, n, "features", "label", groups, model.transform)
+    assert found["none"] == found["b"] == found["b and c"] == 1.0
+    assert abs(found["a"] - 1 / 3) < 0.03
+    none, n = shuffled(assembled.limit(0))
+    assert n == 0 and permutation_accuracy(none, n, "features", "label", groups, model.transform) == {}
+
+
+def test_band_models_rely_on_the_grade_counts(spark, sf001):
+    rows = training.feature_importance(spark, sf001).collect()
+    assert len(rows) == 58
+    for name in ("decision_tree", "random_forest"):
+        mine = {r.feature: r.importance for r in rows if r.model == name}
+        assert len(mine) == 29 and len({r.test_accuracy for r in rows if r.model == name}) == 1
+        assert abs(mine["random"]) < 0.03 and max(mine.values()) > mine["random"]
