@@ -12,15 +12,17 @@ items for a window, and the edit distance decides.
 
 Most windows can't be within reach of any item and are left out beforehand,
 without loss: with at most d edits, one of any d + 1 words of the item has to
-be there, and all but d of the window's words have to occur in the benchmark.
+be there, at most d words from its place, and all but d of the window's words
+have to occur in the benchmark.
 
-The benchmark is taken in blocks of bounded size, each sent to the tasks, and
-all documents are searched for every block.
+The benchmark is taken in blocks of bounded size. All documents are searched for
+every block, and a task holds one block at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -83,11 +85,7 @@ class Index:
         self.moves = rng.integers(1, 2**63, (TABLES, 1), dtype=np.uint64) | np.uint64(1)
         self.turns = rng.integers(0, 2**63, (self.steps, TABLES, 1), dtype=np.uint64)
         # Positions are sampled as fractions of a walk of twice the window's length.
-        share = rng.random((TABLES, SAMPLED))
-        self.sampled = np.zeros((self.steps, TABLES, self.longest + 1), bool)
-        for size in range(1, self.longest + 1):
-            for t in range(TABLES):
-                self.sampled[(share[t] * 2 * size).astype(int), t, size] = True
+        self.share = rng.random((SAMPLED, TABLES, 1))
         searched = np.flatnonzero(sizes)
         self._set_anchors(searched, np.bincount(words.ids, minlength=len(words.spelled)))
         starts = words.first[searched]
@@ -113,9 +111,10 @@ class Index:
         ends = starts + sizes
         padded = np.append(ids, -1).astype(np.uint64) + np.uint64(2)
         keys = np.tile(sizes.astype(np.uint64), (TABLES, 1)) * self.moves
+        sampled = (self.share * 2 * sizes).astype(np.int32)
         for step in range(2 * int(sizes.max(initial=0))):
             word = np.where(at < ends, padded[np.minimum(at, len(ids))], np.uint64(0))
-            keys = np.where(self.sampled[step][:, sizes], (keys ^ word) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1), keys)
+            keys = np.where((sampled == step).any(axis=0), (keys ^ word) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1), keys)
             coin = (word + self.turns[step]) * self.moves
             coin ^= coin >> np.uint64(29)
             at += ((coin * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(63)).astype(np.int64)
@@ -130,10 +129,23 @@ class Index:
         row = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.anchor_first[ids[place]] - (ends - count), count)
         place = np.repeat(place, count)
         size, start = self.anchor_size[row], place - self.anchor_offset[row]
-        start, stop = np.maximum(start, first[doc[place]]), np.minimum(start + size, first[doc[place] + 1])
+        low, high = first[doc[place]], first[doc[place] + 1]
         known = np.concatenate([[0], np.cumsum(ids >= 0)])
-        fits = known[stop] - known[start] >= size - self.allowed[size]
-        both = np.unique(start[fits] * (self.longest + 1) + size[fits])
+
+        def fits(start: np.ndarray, stop: np.ndarray, size: np.ndarray) -> np.ndarray:
+            return known[stop] - known[start] >= size - self.allowed[size]
+
+        # Words put in or left out before the anchor shift the window by up to d.
+        d = self.allowed[size]
+        near = fits(np.maximum(start - d, low), np.minimum(start + size + d, high), size)
+        start, size, low, high, d = (x[near] for x in (start, size, low, high, d))
+        count = 2 * d + 1
+        ends = np.cumsum(count)
+        shift = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count + d, count)
+        start, size, low, high = (np.repeat(x, count) for x in (start, size, low, high))
+        start = np.maximum(start + shift, low)
+        kept = (start < high) & fits(np.minimum(start, high), np.minimum(start + size, high), size)
+        both = np.unique(start[kept] * (self.longest + 1) + size[kept])
         return both // (self.longest + 1), both % (self.longest + 1)
 
     def search(self, texts: pa.Array) -> pa.Array:
@@ -184,39 +196,35 @@ def _search_for(index: Broadcast) -> Callable[[Column], Column]:
     return search.asNondeterministic()
 
 
-def _named(hits: Column, ids: Column) -> Column:
-    """``hits`` with the items' own ids in place of their positions."""
-    return F.transform(hits, lambda x: F.struct(ids[x["item"]].alias("item_id"), x["edits"].alias("edits"), x["word"].alias("word")))
-
-
-def leak_column(text: Column, items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Column:
-    """The items that each whole text leaks: an array of (item_id, edits, word)."""
-    found = []
-    kind = items.schema[id_col].dataType
-    for ids, texts in _blocks(items, id_col, text_col):
-        hits = _search_for(items.sparkSession.sparkContext.broadcast(Index(texts)))(text)
-        found.append(_named(hits, F.lit(ids).cast(f"array<{kind.simpleString()}>")))
-    none = F.array().cast(f"array<struct<item_id: {kind.simpleString()}, edits: int, word: int>>")
-    return F.concat(none, *found)
+def _hits(text: Column, ids: list, texts: list, items: DataFrame, id_col: str, min_words: int) -> Column:
+    """The items of one block that each whole text leaks: an array of (item_id, edits, word)."""
+    found = _search_for(items.sparkSession.sparkContext.broadcast(Index(texts, min_words=min_words)))(text)
+    names = F.lit(ids).cast(f"array<{items.schema[id_col].dataType.simpleString()}>")
+    return F.transform(found, lambda x: F.struct(names[x["item"]].alias("item_id"), x["edits"].alias("edits"), x["word"].alias("word")))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_leaks(
+    docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
+) -> DataFrame:
     """One row for each document and benchmark item it leaks: ``doc_id``,
     ``item_id``, ``edits`` (in words) and ``word``, where the passage begins.
 
     Documents without a leak have no row. Case and ASCII punctuation don't
-    count. Items of fewer than ``MIN_WORDS`` words are found word for word only,
+    count. Items of fewer than ``min_words`` words are found word for word only,
     so one of a single word is found wherever that word stands. Null and empty
     texts leak nothing. Repeated rows are reported each.
     """
-    return docs.select(F.col(id_col).alias("doc_id"), leak_column(F.col(text_col), items).alias("leaks")).select(
-        "doc_id", F.inline("leaks")
-    )
+    none = F.array().cast(f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, edits: int, word: int>>")
+    found = [_hits(F.col(text_col), *block, items, "item_id", min_words) for block in _blocks(items, "item_id", "text")]
+    # Each block is a branch with tasks of its own.
+    parts = [docs.select(F.col(id_col).alias("doc_id"), hits.alias("leaks")) for hits in found or [none]]
+    return reduce(DataFrame.unionByName, parts).select("doc_id", F.inline("leaks"))
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+def drop_leaks(docs: DataFrame, items: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The rows of ``docs`` whose text leaks no benchmark item, unchanged."""
-    name = "_leaks"
-    while name in docs.columns:
-        name += "_"
-    return docs.withColumn(name, leak_column(F.col("text"), items)).where(F.size(name) == 0).drop(name)
+    for i, block in enumerate(_blocks(items, "item_id", "text")):
+        if i:
+            docs = docs.checkpoint()  # so that no task searches for two blocks
+        docs = docs.where(F.size(_hits(F.col("text"), *block, items, "item_id", min_words)) == 0)
+    return docs

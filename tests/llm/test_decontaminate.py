@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -88,3 +89,30 @@ def test_items_without_spaces_are_found_within_longer_text():
     docs = ["请问中国的首都是哪一座城市呢", "请问中国的首都在哪一座城市呢", "ถามว่าเมืองหลวงของประเทศไทยคือเมืองใดครับ", "では日本の首都はどこですかね", "今天天气很好"]
     found = decontaminate.Index(items).search(pa.array(docs)).to_pylist()
     assert [[(x["item"], x["edits"]) for x in f] for f in found] == [[(0, 0)], [(0, 1)], [(1, 0)], [(2, 0)], []]
+
+
+def test_edits_of_every_kind_at_every_place():
+    random.seed(5)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    items = [random.choices(vocabulary, k=20) for _ in range(12)]
+    index = decontaminate.Index([" ".join(x) for x in items])
+    docs, wanted = [], []
+    for i, item in enumerate(items):
+        for kind in range(3):  # put in, replaced, left out
+            for n in range(1, 5):
+                for at in range(1, 20 - n):
+                    edited = item[:at] + random.choices(vocabulary, k=n) * (kind < 2) + item[at + n * (kind > 0) :]
+                    docs.append(" ".join([*random.choices(vocabulary, k=30), *edited, *random.choices(vocabulary, k=30)]))
+                    wanted.append((i, kind, n))
+    found = index.search(pa.array(docs)).to_pylist()
+    missed = [w for w, f in zip(wanted, found) if not any(x["item"] == w[0] and x["edits"] <= w[2] for x in f)]
+    assert len(missed) <= 0.05 * len(wanted), (len(missed) / len(wanted), missed[:9])
+
+
+def test_a_very_long_item_needs_little_memory():
+    item = " ".join(f"w{i * i % 9973}" for i in range(10_000))
+    tracemalloc.start()
+    index = decontaminate.Index([item, "a b c d e f g h i j"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20 and index.longest == 10_000
