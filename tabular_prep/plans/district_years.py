@@ -48,6 +48,14 @@ def latest_district_years(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def high_school_band() -> tuple[Column, Column]:
+    """Share of pupils in grades 9-12 and its band, both NULL unless the share
+    lies strictly between 0 and 1."""
+    share = ratio("G09_G12_A_A", "A_A_A")
+    inside = (F.col("A_A_A") > 0) & (share > 0) & (share < 1)
+    return F.when(inside, share), F.when(inside, band(share, BAND_CUTS, BAND_LABELS))
+
+
 def match_district_years(enroll: DataFrame, finance: DataFrame) -> DataFrame:
     """One row per (LEAID, YEAR) of either side, with a note of the sides that
     have it. Names come from the enrolment row where it has them; differing
@@ -63,16 +71,15 @@ def match_district_years(enroll: DataFrame, finance: DataFrame) -> DataFrame:
     coverage = (
         F.when(F.col("enrolled") & F.col("funded"), "both").when(F.col("enrolled"), "enroll_only").otherwise("finance_only")
     )
-    share = ratio("G09_G12_A_A", "A_A_A")
-    inside = (F.col("A_A_A") > 0) & (share > 0) & (share < 1)
+    share, label = high_school_band()
     return left.join(right, DISTRICT_YEAR, "full").select(
         *DISTRICT_YEAR,
         coverage.alias("coverage"),
         *[F.coalesce(c, f"finance_{c}").alias(c) for c in names],
         "A_A_A",
         "G09_G12_A_A",
-        F.when(inside, share).alias("high_prop"),
-        F.when(inside, band(share, BAND_CUTS, BAND_LABELS)).alias(LABEL),
+        share.alias("high_prop"),
+        label.alias(LABEL),
         *MONEY,
     )
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,12 +52,14 @@ def landing_rows(lines: DataFrame, kind: str) -> DataFrame:
     return valid_rows(parsed_landing(lines, kind), LAYOUTS[kind][1])
 
 
-def _deliveries(spark: SparkSession, root: str) -> DataFrame:
+def stored_deliveries(spark: SparkSession, root: str, until: dt.datetime | None = None) -> DataFrame:
     """(file_name, arrived_at, run): the newest delivery of every file that a
-    completed run has taken."""
+    completed run has taken, of all or of those that arrived before ``until``."""
     if not path_exists(spark, f"{root}/deliveries"):
         return spark.createDataFrame([], "file_name string, arrived_at timestamp, run string")
     taken = spark.read.parquet(f"{root}/deliveries")
+    if until is not None:
+        taken = taken.where(F.col("arrived_at") < F.lit(until))
     newest = taken.groupBy("file_name").agg(F.max(F.struct("arrived_at", "run")).alias("newest"))
     return newest.select("file_name", "newest.arrived_at", "newest.run")
 
@@ -75,7 +78,7 @@ def ingest_landing(lines: DataFrame, kind: str, root: str) -> str | None:
     spark = lines.sparkSession
     prefix, layout = LAYOUTS[kind]
     arrived = lines.where(F.col("file_name").startswith(prefix)).groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    known = _deliveries(spark, root).select("file_name", F.col("arrived_at").alias("before"))
+    known = stored_deliveries(spark, root).select("file_name", F.col("arrived_at").alias("before"))
     new = arrived.join(known, "file_name", "left").where(F.col("before").isNull() | (F.col("arrived_at") > F.col("before"))).drop("before")
     new = new.checkpoint()
     if new.isEmpty():
@@ -90,16 +93,17 @@ def ingest_landing(lines: DataFrame, kind: str, root: str) -> str | None:
     return run
 
 
-def stored_landing(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """Parsed lines of the newest stored delivery of every file."""
+def stored_landing(spark: SparkSession, root: str, kind: str, until: dt.datetime | None = None) -> DataFrame:
+    """Parsed lines of the newest stored delivery of every file, as
+    :func:`stored_deliveries` lists them."""
     if not path_exists(spark, f"{root}/deliveries"):
         return parsed_landing(spark.createDataFrame([], LANDING_SCHEMA), kind)
     stored = spark.read.parquet(f"{root}/lines")
-    return stored.join(_deliveries(spark, root), ["file_name", "arrived_at", "run"], "left_semi").drop("run", "rejected")
+    return stored.join(stored_deliveries(spark, root, until), ["file_name", "arrived_at", "run"], "left_semi").drop("run", "rejected")
 
 
-def stored_rows(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    return valid_rows(stored_landing(spark, root, kind), LAYOUTS[kind][1])
+def stored_rows(spark: SparkSession, root: str, kind: str, until: dt.datetime | None = None) -> DataFrame:
+    return valid_rows(stored_landing(spark, root, kind, until), LAYOUTS[kind][1])
 
 
 def stored_rejects(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -112,25 +116,47 @@ def _ingest_job(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return stored_rows(spark, root, kind)
 
 
+@dataclass
+class Quarter:
+    """A calendar quarter (UTC) from ``start`` to before ``end``, and the
+    deliveries of each kind that arrived in it."""
+
+    start: dt.datetime
+    end: dt.datetime
+    deliveries: dict[str, int]
+
+
+def arrival_quarters(lines: DataFrame) -> list[Quarter]:
+    """The quarters in which anything arrived, in time order."""
+    quarter = F.to_date(F.date_trunc("quarter", F.to_utc_timestamp("arrived_at", F.current_timezone())))
+    arrivals = lines.select(quarter.alias("quarter"), "file_name", "arrived_at").distinct()
+    counts = [F.count_if(F.col("file_name").startswith(prefix)).alias(kind) for kind, (prefix, _) in LAYOUTS.items()]
+    found = []
+    for row in arrivals.groupBy("quarter").agg(*counts).orderBy("quarter").collect():
+        start = dt.datetime.combine(row["quarter"], dt.time(), dt.timezone.utc)
+        end = start.replace(year=start.year + start.month // 10, month=(start.month + 2) % 12 + 1)
+        found.append(Quarter(start, end, {kind: row[kind] for kind in LAYOUTS}))
+    return found
+
+
+def arrived_in(lines: DataFrame, quarter: Quarter) -> DataFrame:
+    return lines.where((F.col("arrived_at") >= F.lit(quarter.start)) & (F.col("arrived_at") < F.lit(quarter.end)))
+
+
 def landing_incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """One ingest run for every calendar quarter with arrivals, each on the
     tables the run before left: deliveries that arrived, rows added and
     replaced, and what is stored afterwards, per kind."""
     lines = read_landing(spark, folder)
     root = new_work_path(spark, "incremental_ingest")
-    quarter = F.to_date(F.date_trunc("quarter", F.to_utc_timestamp("arrived_at", F.current_timezone())))
-    arrivals = lines.select(quarter.alias("quarter"), "file_name", "arrived_at").distinct()
-    counts = [F.count_if(F.col("file_name").startswith(prefix)).alias(kind) for kind, (prefix, _) in LAYOUTS.items()]
     totals = {kind: (0, 0) for kind in LAYOUTS}
     report = []
-    for row in arrivals.groupBy("quarter").agg(*counts).orderBy("quarter").collect():
-        start = dt.datetime.combine(row["quarter"], dt.time(), dt.timezone.utc)
-        end = start.replace(year=start.year + start.month // 10, month=(start.month + 2) % 12 + 1)
-        arrived = lines.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end)))
+    for quarter in arrival_quarters(lines):
+        arrived = arrived_in(lines, quarter)
         for kind in LAYOUTS:
             added, (before, rejects) = 0, totals[kind]
             after = before
-            if row[kind]:
+            if quarter.deliveries[kind]:
                 place = f"{root}/{kind}"
                 run = ingest_landing(arrived, kind, place)
                 found = stored_landing(spark, place, kind).groupBy(F.col("reason").isNull().alias("valid")).count().collect()
@@ -139,7 +165,7 @@ def landing_incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
                 if run:
                     added = spark.read.parquet(f"{place}/lines/run={run}").where(~F.col("rejected")).count()
             totals[kind] = (after, rejects)
-            report.append((row["quarter"], kind, row[kind], added, before + added - after, after, rejects))
+            report.append((quarter.start.date(), kind, quarter.deliveries[kind], added, before + added - after, after, rejects))
     columns = "quarter_start date, kind string, deliveries bigint, rows_added bigint, rows_removed bigint, rows_stored bigint, rejects_stored bigint"
     return spark.createDataFrame(report, columns)
 
@@ -210,12 +236,12 @@ def landing_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 # One row per PRIMARY_KEY: the greatest LOADED_AT wins; on a tie a delivered row
 # beats a stored one, then the greater file name, then the greater line number.
-_NEWEST_WINS = (["PRIMARY_KEY"], "LOADED_AT", ["SOURCE_FILE", "LINE_NO"])
+NEWEST_WINS = (["PRIMARY_KEY"], "LOADED_AT", ["SOURCE_FILE", "LINE_NO"])
 
 
 def merge_deliveries(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """The latest-version table ``current`` with delivered rows merged in."""
-    return merge_latest(current, delivered, *_NEWEST_WINS)
+    return merge_latest(current, delivered, *NEWEST_WINS)
 
 
 def current_version_path(spark: SparkSession, table_root: str) -> str | None:
@@ -245,7 +271,7 @@ def upsert_table(
     if versions:
         merged = merge_deliveries(spark.read.parquet(f"{table_root}/v={versions[-1]:06d}"), delivered)
     elif initial is not None:
-        merged = latest_of_both(initial, delivered, *_NEWEST_WINS)
+        merged = latest_of_both(initial, delivered, *NEWEST_WINS)
     else:
         raise FileNotFoundError(f"no table version under {table_root} and no initial rows given")
     nxt = (versions[-1] + 1) if versions else 1
@@ -279,7 +305,7 @@ def upsert_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for kind, stored in (("enroll", read_enroll(spark, folder)), ("finance", read_finance(spark, folder))):
         current = latest_by_key(stored.select("PRIMARY_KEY", "LOADED_AT"), ["PRIMARY_KEY"], ["LOADED_AT"])
-        outcome = merge_outcome(current, landing_rows(lines, kind), *_NEWEST_WINS)
+        outcome = merge_outcome(current, landing_rows(lines, kind), *NEWEST_WINS)
         status = (
             F.when(~F.col("incoming_won"), F.lit("unchanged"))
             .when(F.col("had_current"), F.lit("replaced"))
