@@ -78,6 +78,18 @@ def panel_rows_with_district(spark: SparkSession, folder: str) -> DataFrame:
     return panel_model_rows(read_enroll(spark, folder), read_finance(spark, folder), keep=("DISTRICT",))
 
 
+def rebalanced(
+    part: DataFrame, counts: Mapping[int, int], seed: int = SEED, report: Report | None = None
+) -> tuple[DataFrame, dict[int, float]]:
+    """``part`` with its classes (``counts`` rows each) rebalanced, and per class the
+    ratio of original to drawn rows, which undoes the shift in class probabilities."""
+    report = report_to(report)
+    train = rebalance_classes(part, CODE, target=TARGET_CODE, seed=seed, counts=counts, report=report)
+    drawn = collect_class_counts(train, CODE)
+    report.put("train_rows_after_rebalancing", sum(drawn.values()))
+    return train, {c: n / drawn[c] if drawn.get(c) else 1.0 for c, n in counts.items()}
+
+
 def prepare_model_data(
     rows: DataFrame,
     layouts: Mapping[str, FeatureLayout],
@@ -125,15 +137,10 @@ def prepare_model_data(
     assembled = assembled.select("DISTRICT", "YEAR", CODE, "part", *layouts.keys())
 
     train_part = assembled.where(F.col("part") == "train")
-    train = rebalance_classes(train_part, CODE, target=TARGET_CODE, seed=seed, counts=train_counts, report=report)
+    train, weights = rebalanced(train_part, train_counts, seed, report)
     test = assembled.where(F.col("part") == "test")
     majority = max(test_counts.values()) / n_test if n_test else 0.0
     names = {name: lay.names(categories) for name, lay in layouts.items()}
-    # Oversampling changed the class sizes; this ratio of original to drawn rows
-    # undoes that shift in class probabilities.
-    drawn = collect_class_counts(train, CODE)
-    report.put("train_rows_after_rebalancing", sum(drawn.values()))
-    weights = {c: n / drawn[c] if drawn.get(c) else 1.0 for c, n in train_counts.items()}
     return ModelData(train, test, train_part, names, n_train, n_test, dropped, majority, weights)
 
 
@@ -177,7 +184,7 @@ def confusion_rows(cells: Mapping[tuple[int, int], int]) -> list[tuple[int, int,
     return [(a, p, int(cells.get((a, p), 0))) for a in classes for p in classes]
 
 
-def _as_scored(pred: DataFrame, prediction: str = "prediction", classes=(1, 3)) -> DataFrame:
+def as_scored(pred: DataFrame, prediction: str = "prediction", classes=(1, 3)) -> DataFrame:
     return pred.select(
         F.col(CODE).alias("label"),
         metrics.round_to_classes(prediction, classes[0], classes[1]).alias("pred_class"),
@@ -249,9 +256,9 @@ def model_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     report.put("linear_coefficients", dict(zip(data.names["features"] + ["intercept"], weights)))
     scores = stacked_scores(
         {
-            "decision_tree": _as_scored(corrected_predictions(tree, data)),
-            "random_forest": _as_scored(corrected_predictions(forest, data)),
-            "linear_regression": _as_scored(linear.transform(data.test)),
+            "decision_tree": as_scored(corrected_predictions(tree, data)),
+            "random_forest": as_scored(corrected_predictions(forest, data)),
+            "linear_regression": as_scored(linear.transform(data.test)),
         }
     )
     rows = []
@@ -352,7 +359,7 @@ def _compare(spark: SparkSession, data: ModelData, sets: Mapping[str, str] | Non
         scored = {"decision_tree": corrected_predictions(tree, data), "random_forest": corrected_predictions(forest, data)}
         for model_name, pred in scored.items():
             tag = f"{set_name}/{model_name}" if set_name else model_name
-            preds[tag] = _as_scored(pred)
+            preds[tag] = as_scored(pred)
             keys[tag] = (set_name, model_name) if set_name else (model_name,)
     report.put("test_majority_share", data.test_majority_share)
     rows = _score_table(stacked_scores(preds), keys, report)
