@@ -33,7 +33,7 @@ def sort_key(host: Column, path: Column) -> Column:
 
 
 def boundaries(rules: DataFrame) -> DataFrame:
-    """(labels, key, top): where the keys of URLs under each rule begin and end,
+    """(labels, host, key, top): where the keys of URLs under each rule begin and end,
     and the rule on top of the stack from there on, if any. ``rules`` has
     ``host``, ``path`` and ``verdict``; of equal rules a blocking one counts."""
     host = F.translate(F.coalesce("host", F.lit("")), UPPER, LOWER)
@@ -59,7 +59,29 @@ def boundaries(rules: DataFrame) -> DataFrame:
     nested = rule.join(below, ["host", "path"], "left").withColumn("key", key)
     # No UTF-8 text holds the byte FF, so this sorts right after all keys that the rule begins.
     end = F.concat("key", F.unhex(F.lit("FF")))
-    return nested.select("labels", "key", "top").union(nested.select("labels", end, "outer"))
+    return nested.select("labels", "host", "key", "top").union(nested.select("labels", "host", end, "outer"))
+
+
+def last_labels(host: Column, labels: int) -> Column:
+    """The domain of that many labels which ``host`` is or lies under, else null."""
+    return F.when(F.size(F.split(host, r"\.")) >= labels, F.substring_index(host, ".", -labels))
+
+
+def split_sites(hosts: DataFrame, edges: DataFrame, depths: list[int], rows_per_sweep: int) -> DataFrame:
+    """(labels, site, parts) of the domains with too many pages for one sweep.
+
+    Each part holds ``rows_per_sweep`` pages, or as many as the domain has
+    boundaries where those are more; so repeating the boundaries for every part
+    never adds more rows than there are pages. At most one domain for every
+    ``rows_per_sweep`` pages is listed for each number of labels, so the list is
+    short enough for the driver and for a broadcast."""
+    counted = hosts.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    each = F.array(*[F.struct(F.lit(d).alias("labels"), last_labels(F.col("host"), d).alias("site")) for d in depths])
+    sites = counted.select("n", F.inline(each)).groupBy("labels", "site").agg(F.sum("n").alias("n")).where(F.col("n") > rows_per_sweep)
+    sizes = edges.groupBy("labels", F.col("host").alias("site")).agg(F.count(F.lit(1)).alias("n_edges"))
+    part_size = F.greatest(F.lit(rows_per_sweep), F.coalesce("n_edges", F.lit(0)))
+    found = sites.join(sizes, ["labels", "site"], "left").select("labels", "site", F.ceil(F.col("n") / part_size).cast("int").alias("parts"))
+    return hosts.sparkSession.createDataFrame(found.collect(), "labels int, site string, parts int")
 
 
 def judge_urls(
@@ -69,27 +91,44 @@ def judge_urls(
     of the longest rule that fits, else null) and ``verdict`` (the rule's, else ``default``).
 
     URLs without a host fit no rule. Repeated rows are judged each. One sweep is
-    made for each number of labels that rules' hosts have. URLs are spread over
-    the sweeps' tasks by hash, each with all boundaries, so that a host with very
-    many pages is no burden; the rules are the small side and are repeated once
-    for every ``ROWS_PER_SWEEP`` pages.
+    made for each number of labels that rules' hosts have, over each domain of
+    that many labels by itself, since only the domain's own rules can hold there.
+    A domain with very many pages is split by hash, see :func:`split_sites`.
     """
     host, path = host_and_path(F.col(url_col))
-    groups = max(pages.count() // ROWS_PER_SWEEP + 1, pages.sparkSession.sparkContext.defaultParallelism)
-    judged = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path")).withColumns(
-        {"part": F.pmod(F.xxhash64("page_id", "path"), F.lit(groups)).cast("int"), "best": F.lit(None).cast("struct<rule: string, verdict: string>")}
+    spark = pages.sparkSession
+    rows_per_sweep = min(ROWS_PER_SWEEP, pages.count() // spark.sparkContext.defaultParallelism + 1)
+    judged = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path")).withColumn(
+        "best", F.lit(None).cast("struct<rule: string, verdict: string>")
     )
+    columns = judged.columns
     edges = boundaries(rules)
-    order = Window.partitionBy("part").orderBy("key", "is_page").rowsBetween(Window.unboundedPreceding, 0)
-    for (labels,) in sorted(edges.select("labels").distinct().collect()):
-        suffix = F.when(F.size(F.split("host", r"\.")) >= labels, F.substring_index("host", ".", -labels))
-        page = judged.withColumns({"key": sort_key(suffix, F.col("path")), "is_page": F.lit(True), "top": F.lit(None).cast("struct<at: struct<rule: string, verdict: string>>")})
-        edge = edges.where(F.col("labels") == labels).select(
-            F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"), "key", F.lit(False).alias("is_page"), F.struct(F.col("top").alias("at")).alias("top")
+    depths = sorted(r["labels"] for r in edges.select("labels").distinct().collect())
+    if depths:
+        split = split_sites(judged, edges, depths, rows_per_sweep)
+    order = Window.partitionBy("site", "part").orderBy("key", "is_page").rowsBetween(Window.unboundedPreceding, 0)
+    for labels in depths:
+        parts = F.broadcast(split.where(F.col("labels") == labels).select(F.col("site").alias("split_site"), "parts"))
+        n_parts = F.coalesce("parts", F.lit(1))
+        site = last_labels(F.col("host"), labels)
+        page = judged.withColumn("site", site).join(parts, F.col("site").eqNullSafe(F.col("split_site")), "left").select(
+            *columns,
+            "site",
+            F.pmod(F.xxhash64("page_id", "path"), n_parts).cast("int").alias("part"),
+            sort_key(F.col("site"), F.col("path")).alias("key"),
+            F.lit(True).alias("is_page"),
+            F.lit(None).cast("struct<at: struct<rule: string, verdict: string>>").alias("top"),
+        )
+        edge = edges.where(F.col("labels") == labels).join(parts, F.col("host") == F.col("split_site"), "left").select(
+            F.col("host").alias("site"),
+            F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"),
+            "key",
+            F.lit(False).alias("is_page"),
+            F.struct(F.col("top").alias("at")).alias("top"),
         )
         swept = page.unionByName(edge, allowMissingColumns=True).withColumn("top", F.last("top", ignorenulls=True).over(order)["at"])
         longer = F.length("top.rule") >= F.coalesce(F.length("best.rule"), F.lit(0))
         judged = swept.where("is_page").withColumn(
             "best", F.when(F.col("key").isNotNull() & (F.col("host") != "") & longer, F.col("top")).otherwise(F.col("best"))
-        ).select(judged.columns)
+        ).select(columns)
     return judged.select("page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))

@@ -46,3 +46,30 @@ def test_the_sweep_runs_no_python(spark, sf001):
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     plan = url_rules.judge_urls(pages, rules)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "CartesianProduct" not in plan
+
+
+def test_thousands_of_nested_rules_on_one_busy_host(spark):
+    """Most pages lie under one host, which has most of the rules."""
+    rules = [("busy.org", "/" + "a/" * (i % 40) + str(i // 40), "block" if i % 3 else "allow") for i in range(10_000)]
+    rules += [(f"h{i}.com", "/", "block") for i in range(200)] + [("org", "/a", "block")]
+    urls = [f"http://www.busy.org/{'a/' * (i % 45)}{i % 300}/x" for i in range(3_000)] + [f"http://h{i}.com/{i}" for i in range(0, 400, 3)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    table = spark.createDataFrame(rules, "host string, path string, verdict string")
+    known = {(h, p): v for h, p, v in rules}
+
+    def judge_by_lookup(url):
+        host, path = re.match(r"http://([^/]*)(.*)", url).groups()
+        domains = [host.split(".", n)[-1] for n in range(host.count(".") + 1)]
+        fits = [(len(d) + n, d + path[:n], known[d, path[:n]]) for d in domains for n in range(len(path) + 1) if (d, path[:n]) in known]
+        return max(fits)[1:] if fits else (None, "allow")
+
+    got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, table).collect()}
+    assert got == {i: judge_by_lookup(u) for i, u in enumerate(urls)}
+
+
+def test_repeated_boundaries_stay_below_the_pages(spark):
+    hosts = spark.createDataFrame([("a.org",)] * 900 + [("b.a.org",)] * 300 + [("c.com",)] * 50, "host string")
+    rules = [("a.org", f"/{i}", "block") for i in range(200)] + [("org", "/", "block"), ("c.com", "/", "block")]
+    edges = url_rules.boundaries(spark.createDataFrame(rules, "host string, path string, verdict string"))
+    split = url_rules.split_sites(hosts, edges, [1, 2], 100)
+    assert sorted(map(tuple, split.collect())) == [(1, "org", 12), (2, "a.org", 3)]
