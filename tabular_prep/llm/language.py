@@ -30,11 +30,11 @@ _LETTER = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 els
 
 def counts(texts: list[bytes]) -> np.ndarray:
     """How often each hashed sequence of three bytes occurs in each text, one row per text."""
-    data = np.frombuffer(b" ".join([b"", *texts, b"", b""]).translate(_LETTER), np.uint8).astype(np.uint32)
-    sizes = np.array([len(t) for t in texts])
-    if not sizes.sum():
-        return np.zeros((len(texts), BINS), np.float32)
+    # Two spaces lie between texts, so that no sequence reaches from one into the next.
+    data = np.frombuffer(b"  ".join([b"", *texts, b""]).translate(_LETTER), np.uint8).astype(np.uint32)
+    sizes = np.array([len(t) for t in texts], np.int64)
     code = data[:-2] | data[1:-1] << 8 | data[2:] << 16
+    code = np.delete(code, np.cumsum(sizes + 2) - sizes - 2)
     bins = (code * np.uint32(0x9E3779B1)) >> np.uint32(20)
     row = np.repeat(np.arange(len(texts)), sizes + 1)
     return np.bincount(row * BINS + bins, minlength=len(texts) * BINS).reshape(-1, BINS).astype(np.float32)
