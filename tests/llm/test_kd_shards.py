@@ -41,3 +41,27 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(rows) == odd_docs.count()
     check(rows, None, 4)
     assert kd_shards.assign_shards(no_docs, 4, SHARD_DIMENSIONS).count() == 0
+
+
+def split_by_hand(cells, low, high):
+    """(cell, shard) of every cell (two dimensions, piece, bytes, n), one node after another."""
+    if high - low == 1 or not cells:
+        return [(c, low) for c in cells]
+    widths = [max(c[d] for c in cells) - min(c[d] for c in cells) for d in (0, 1)]
+    widest = 0 if widths[0] >= widths[1] else 1
+    middle = low + (high - low) // 2
+    goal = sum(c[3] for c in cells) * (middle - low) / (high - low)
+    sides, passed = ([], []), 0
+    for cell in sorted(cells, key=lambda c: (c[widest], c[:3])):
+        sides[passed + cell[3] / 2 > goal].append(cell)
+        passed += cell[3]
+    return split_by_hand(sides[0], low, middle) + split_by_hand(sides[1], middle, high)
+
+
+def test_the_tree_equals_one_built_by_hand(spark):
+    rng = np.random.default_rng(4)
+    cells = [(int(a), int(b), piece, int(rng.integers(1, 1000)), 1) for a, b in {tuple(rng.integers(0, 20, 2)) for _ in range(150)} for piece in range(3)]
+    table = spark.createDataFrame(cells, "d0 int, d1 int, piece long, bytes long, n long")
+    for shards in (1, 11):
+        rows = kd_shards.split_tree(table, shards, ["d0", "d1"]).select("d0", "d1", "piece", "bytes", "n", "shard").collect()
+        assert sorted((tuple(r)[:5], r.shard) for r in rows) == sorted(split_by_hand(cells, 0, shards))
