@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tabular_prep.llm import pii
+from tabular_prep.llm import pii, queries
 from tests.llm.conftest import make_docs
 
 PATTERNS = {
@@ -122,3 +122,10 @@ def test_secrets_and_clashing_columns(spark):
     rows = pii.redact(docs).orderBy("doc_id").collect()
     assert [r.text for r in rows] == ['x\ntoken = "<secret>"\ny', "API_KEY: <secret>", "the key: internationalisation", "token = 12"]
     assert rows[0]._more == "a" and rows[0].digest_ == "d"
+
+
+def test_counts_of_each_kind(spark, tmp_path):
+    texts = ["x@y.org 1.2.3.4", "5.6.7.8 and 9.9.9.9", "+1 204 555 2971", "4111 1111 1111 1111 a@b.org c@d.org", None]
+    make_docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:5] for r in rows] == [(1, 1, 0, 0), (0, 2, 0, 0), (0, 0, 0, 1), (2, 0, 1, 0), (0, 0, 0, 0)]
