@@ -26,6 +26,8 @@ CSV_LOSSLESS = {
     "lineSep": "\n",
 }
 
+BATCH_SIZE = 256 << 20  # bytes of Parquet that a micro-batch takes
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the path's own file system."""
@@ -127,3 +129,14 @@ def csv_read_lossless(spark: SparkSession, path: str, schema: T.StructType) -> D
         .schema(schema)
         .csv(path)
     )
+
+
+def arriving_files(spark: SparkSession, source_dir: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """Parquet files in ``source_dir`` as a stream, oldest first.
+
+    A micro-batch takes the waiting files up to ``BATCH_SIZE``, but at least one, so
+    the number of batches follows the amount of data and not the number of files.
+    With ``max_files`` it takes that many files instead."""
+    reader = spark.readStream.schema(schema)
+    limited = reader.option("maxBytesPerTrigger", BATCH_SIZE) if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+    return limited.parquet(source_dir)

@@ -20,14 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabular_prep.plans.district_tables import LANDING_SCHEMA
 from tabular_prep.plans.landing import LAYOUTS
-from tabular_prep.sources.files import path_exists
+from tabular_prep.sources.files import arriving_files, path_exists
 from tabular_prep.sources.landing import parse_deliveries, rejected_lines, valid_rows
 
 
 def _write_batch(output_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Five writes read this batch; its size is bounded by the files per
-        # trigger, so it is kept for the duration of this call.
+        # Five writes read this batch; its size is bounded by the trigger's
+        # limit, so it is kept for the duration of this call.
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             deliveries = batch.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
@@ -51,22 +51,18 @@ def start_landing_ingest(
     source_dir: str,
     output_root: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream over Parquet files of landing lines in ``source_dir``.
 
-    With ``available_now`` the query processes what is there (in file
-    arrival order, ``max_files_per_trigger`` files per batch) and stops;
+    With ``available_now`` the query processes what is there (in file arrival
+    order, in batches as :func:`arriving_files` cuts them) and stops;
     otherwise it keeps running and picks up new files as they land.
     Progress lives in ``checkpoint_dir``; restarting with the same folder
     resumes after the last committed batch.
     """
-    lines = (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    lines = arriving_files(spark, source_dir, LANDING_SCHEMA, max_files_per_trigger)
     writer = (
         lines.writeStream.foreachBatch(_write_batch(output_root))
         .option("checkpointLocation", checkpoint_dir)
@@ -76,7 +72,7 @@ def start_landing_ingest(
 
 
 def run_landing_ingest(
-    spark: SparkSession, source_dir: str, output_root: str, checkpoint_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, output_root: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Process every file now in ``source_dir`` and return when done."""
     query = start_landing_ingest(spark, source_dir, output_root, checkpoint_dir, max_files_per_trigger, True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabular_prep.plans.district_tables import LANDING_SCHEMA
-from tabular_prep.sources.files import path_exists
+from tabular_prep.sources.files import arriving_files, path_exists
 
 TIME_LIMIT = dt.timedelta(days=365)
 
@@ -79,7 +79,7 @@ def start_partner_watch(
     root: str,
     checkpoint_dir: str,
     limit: dt.timedelta = TIME_LIMIT,
-    max_files_per_trigger: int = 8,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the watch over Parquet files of landing lines in ``source_dir``.
@@ -87,7 +87,7 @@ def start_partner_watch(
     Files must come in order of arrival; lines taken in one trigger may be in any
     order. One row a delivery is kept. Restarting with the same folders resumes
     after the last committed batch."""
-    lines = spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    lines = arriving_files(spark, source_dir, LANDING_SCHEMA, max_files_per_trigger)
     writer = (
         lines.select("file_name", "arrived_at").writeStream.foreachBatch(_watch(root, limit)).option("checkpointLocation", checkpoint_dir)
     )
