@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabular_prep.functions.expressions import is_missing
 from tabular_prep.plans.panel import LABEL, label_enrolment
-from tabular_prep.sources.files import completed_numbers
+from tabular_prep.sources.files import arriving_files, completed_numbers
 
 
 def _snapshot_writer(output_dir: str):
@@ -36,8 +36,8 @@ def _start(agg: DataFrame, output_dir: str, checkpoint_dir: str, available_now:
     return writer.start()
 
 
-def enroll_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+def enroll_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    return arriving_files(spark, source_dir, schema, max_files_per_trigger)
 
 
 def start_band_counts(
