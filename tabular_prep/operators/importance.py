@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabular_prep.operators.features import vector_as_array
 
 REPEATS = 5
+END = 2**30  # beyond the last slot of any vector
 
 
 def shuffled(df: DataFrame, seed: int = 1) -> tuple[DataFrame, int]:
@@ -33,6 +34,18 @@ def shuffled(df: DataFrame, seed: int = 1) -> tuple[DataFrame, int]:
     return stored.withColumn("place", F.get(F.array(*map(F.lit, starts or [0])), part) + within), n
 
 
+def cuts(slots: Sequence[int]) -> list[int]:
+    """Where a vector changes between its own and the given values, from 0 on,
+    if it takes the given ones at ``slots``; negative slots don't exist."""
+    found = [0]
+    for slot in sorted({s for s in slots if s >= 0}):
+        if len(found) > 1 and found[-1] == slot:
+            found[-1] = slot + 1
+        else:
+            found += [slot, slot + 1]
+    return found
+
+
 def permutation_accuracy(
     rows: DataFrame,
     n: int,
@@ -56,9 +69,13 @@ def permutation_accuracy(
     other = rows.select(F.col("place").alias("giver"), vector_as_array(features).alias("given"))
     own = rows.select(label, vector_as_array(features).alias("own"), "place", F.explode(F.array(*steps)).alias("step"))
     pairs = own.withColumn("giver", (F.col("place") + F.col("step")) % n).join(other, "giver")
-    slots = F.array(*[F.struct(F.lit(g).alias("group"), F.array(*map(F.lit, at)).alias("slots")) for g, at in groups.items()])
-    each = pairs.select(label, "own", "given", F.inline(slots))
-    mixed = F.transform("own", lambda x, i: F.when(F.array_contains("slots", i), F.get("given", i)).otherwise(x))
+    # Whole stretches are copied: to decide slot by slot would take longer than the prediction.
+    bounds = {g: cuts(at) for g, at in groups.items()}
+    pieces = max(map(len, bounds.values()))
+    padded = [F.struct(F.lit(g).alias("group"), F.array(*map(F.lit, b + [END] * (pieces + 1 - len(b)))).alias("cuts")) for g, b in bounds.items()]
+    each = pairs.select(label, "own", "given", F.inline(F.array(*padded)))
+    cut = F.col("cuts")
+    mixed = F.concat(*[F.slice("given" if i % 2 else "own", cut[i] + 1, cut[i + 1] - cut[i]) for i in range(pieces)])
     scored = predict(each.select(label, "group", array_to_vector(mixed).alias(features)))
     right = (F.col("prediction") == F.col(label)).cast("int")
     return {r["group"]: r["accuracy"] for r in scored.groupBy("group").agg(F.avg(right).alias("accuracy")).collect()}

@@ -19,8 +19,9 @@ predictions; only per-class counts reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,16 @@ class ModelData:
     prior_weights: dict[int, float]
 
 
+@contextmanager
+def rows_at_hand(data: ModelData) -> Iterator[ModelData]:
+    """``data`` with its training rows stored on the executors, as every fit reads them several times."""
+    train = data.train.select(CODE, *data.names).persist()
+    try:
+        yield replace(data, train=train)
+    finally:
+        train.unpersist()
+
+
 def panel_rows_with_district(spark: SparkSession, folder: str) -> DataFrame:
     return panel_model_rows(read_enroll(spark, folder), read_finance(spark, folder), keep=("DISTRICT",))
 
@@ -215,13 +226,10 @@ def corrected_predictions(model, data: ModelData, rows: DataFrame | None = None)
     prior); the prediction is the most probable class, ties to the smaller
     code. ``probability`` holds the corrected probabilities of codes 1, 2, 3.
     """
-    scored = model.transform(data.test if rows is None else rows)
-    weights = F.array(*[F.lit(float(data.prior_weights.get(c, 0.0))) for c in CLASSES])
+    scored = model.transform(data.test if rows is None else rows).withColumn("__p", vector_as_array("probability"))
     # Labels are the codes 1..3, so slot 0 of the probability vector is an empty class.
-    raw = F.slice(vector_as_array("probability"), 2, len(CLASSES))
-    weighted = F.zip_with(raw, weights, lambda p, w: p * w)
-    total = F.aggregate(weighted, F.lit(0.0), lambda acc, x: acc + x)
-    with_q = scored.withColumn("__q", F.transform(weighted, lambda x: F.try_divide(x, total)))
+    weighted = [F.get("__p", F.lit(c)) * F.lit(float(data.prior_weights.get(c, 0.0))) for c in CLASSES]
+    with_q = scored.withColumn("__q", F.array(*[F.try_divide(w, sum(weighted[1:], weighted[0])) for w in weighted])).drop("__p")
     q = F.col("__q")
     best = F.array_position(q, F.array_max(q)).cast("int")
     codes = F.array(*[F.lit(float(c)) for c in CLASSES])
@@ -411,8 +419,10 @@ def feature_importance(spark: SparkSession, folder: str, seed: int = SEED) -> Da
     for position, name in enumerate(data.names["features"]):
         groups[name.split("=")[0]].append(position)
     test, n = shuffled(data.test.select(CODE, "features"), seed)
+    with rows_at_hand(data) as ready:
+        fitted = {"decision_tree": fit_tree(ready), "random_forest": fit_forest(ready)}
     out = []
-    for name, model in (("decision_tree", fit_tree(data)), ("random_forest", fit_forest(data))):
+    for name, model in fitted.items():
         splits = set(model.featureImportances.indices.tolist())
         used = {g: at for g, at in groups.items() if splits & set(at)}
         found = permutation_accuracy(

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabular_prep.operators import models
-from tabular_prep.operators.features import FeatureLayout, assemble_features
-from tabular_prep.operators.importance import permutation_accuracy, shuffled
+from tabular_prep.operators.features import FeatureLayout, assemble_features, vector_as_array
+from tabular_prep.operators.importance import cuts, permutation_accuracy, shuffled
 from tabular_prep.plans import training
 
 
@@ -92,6 +92,38 @@ def test_importance_of_planted_features(spark):
     assert n == 0 and permutation_accuracy(none, n, "features", "label", groups, model.transform) == {}
 
 
+def test_vectors_are_exchanged_in_stretches():
+    assert cuts([5, 1, 2]) == [0, 1, 3, 5, 6]
+    assert cuts([0]) == [0, 0, 1]
+    assert cuts([-1]) == [0]
+
+
+def test_slots_apart_from_each_other_are_exchanged_together(spark):
+    rows = spark.range(60).selectExpr("cast(id as double) a", "cast(id as double) b", "cast(id as double) c", "1 label")
+    assembled = assemble_features(rows, FeatureLayout(before=["a", "b", "c"], categorical=None, after=[]), None).select("label", "features")
+    test, n = shuffled(assembled)
+
+    def together(df):
+        x = vector_as_array("features")
+        return df.withColumn("prediction", ((x[0] == x[2]) & (x[0] != x[1]) & (F.size(x) == 3)).cast("int"))
+
+    found = permutation_accuracy(test, n, "features", "label", {"a and c": [0, 2], "b": [1], "a": [0], "none": [-1]}, together)
+    assert found == {"a and c": 1.0, "b": 1.0, "a": 0.0, "none": 0.0}
+
+
+def test_restated_probabilities_need_no_function_per_element(spark, sf001):
+    data = training.model_data(spark, sf001)
+    scored = training.corrected_predictions(training.fit_tree(data), data)
+    assert "lambdafunction" not in scored.select("probability", "prediction")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_training_rows_are_stored_only_while_models_learn(spark, sf001):
+    data = training.model_data(spark, sf001)
+    with training.rows_at_hand(data) as ready:
+        assert ready.train.storageLevel.useMemory and ready.train.count() == data.train.count()
+    assert not ready.train.storageLevel.useMemory
+
+
 def test_band_models_rely_on_the_grade_counts(spark, sf001):
     rows = training.feature_importance(spark, sf001).collect()
     assert len(rows) == 58
