grade_progression_forecast: put a district's years together before dividing by grade

Symptom: the forecast shuffled ten times its input, since every district-year was divided into 24 rows before the shuffle, twice over, and all years took part although only the last six count.
Evidence: on 0.05 GB (956,051 rows) 531 MB shuffled, 761 CPU seconds a GB, 0.42 GB of disk.
Fix: keep all grades of a district-year in one row, look at the years before and after with windows per district, and choose the latest row only for district-years that are used.
Effect: at 1 GB of input CPU 898 -> 443 s, shuffle 5.70 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 638 -> 235 MB; at 6 GB of input CPU 3350 -> 1455 s, shuffle 35.59 -> 9.04 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 704 -> 540 s, shuffle 4.97 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 772 -> 235 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabular_prep.operators.versions import latest_by_key
@@ -14,26 +14,26 @@ LADDER = ["KG_A_A", *GRADES]
 YEARS_OF_HISTORY = 3
 
 
+def _by_year() -> WindowSpec:
+    return Window.partitionBy("LEAID").orderBy("YEAR")
+
+
 def class_steps(panel: DataFrame) -> DataFrame:
-    """One row per district, year and grade 1 to 12: the grade's count that year
-    (``here``), and what the year before had in the grade below (``below``).
-
-    ``panel`` has one row per (LEAID, YEAR). Each of its rows says what it knows
-    to its own year and the next, and both are put together by one aggregation.
-    ``based`` tells whether the year before has a row at all. NULL and negative
-    counts are missing."""
-    known = [F.when(F.col(c) >= 0, F.col(c)) for c in LADDER]
-    empty = F.lit(None).cast("int")
-    steps = []
-    for grade in range(1, len(LADDER)):
-        own = [F.col("YEAR"), known[grade], empty, F.lit(False)]
-        following = [F.col("YEAR") + 1, empty, known[grade - 1], F.lit(True)]
-        for year, here, below, based in (own, following):
-            steps.append(
-                F.struct(year.alias("YEAR"), F.lit(grade).alias("grade"), here.alias("here"), below.alias("below"), based.alias("based"))
-            )
-    rows = panel.select("LEAID", F.inline(F.array(*steps)))
-    return rows.groupBy("LEAID", "YEAR", "grade").agg(*[F.max(c).alias(c) for c in ("here", "below", "based")])
+    """The counts of every district and year, and for each grade 1 to 12 what the
+    year before had in the grade below (``below_G01_A_A`` and so on).
+
+    ``panel`` has one row per (LEAID, YEAR). NULL and negative counts are
+    missing, and so is all that a year without a row would have told."""
+    by_year = _by_year()
+    known = panel.select("LEAID", "YEAR", *[F.when(F.col(c) >= 0, F.col(c)).alias(c) for c in LADDER])
+    follows = F.lag("YEAR").over(by_year) == F.col("YEAR") - 1
+    below = [F.when(follows, F.lag(b).over(by_year)).alias(f"below_{c}") for b, c in zip(LADDER, GRADES)]
+    return known.select("*", *below)
+
+
+def years_used(targets: list[int], history: int = YEARS_OF_HISTORY) -> Column:
+    """Whether a row's YEAR counts towards a forecast for ``targets`` or its outcome."""
+    return F.col("YEAR").between(min(targets) - history - 1, max(targets))
 
 
 def forecast_grades(panel: DataFrame, targets: list[int], history: int = YEARS_OF_HISTORY) -> DataFrame:
@@ -42,23 +42,26 @@ def forecast_grades(panel: DataFrame, targets: list[int], history: int = YEARS_O
     ``ratio`` is how many pupils a grade had for each one in the grade below a
     year earlier, over the ``history`` years before the target; the forecast
     applies it to the grade below of the last year. Without a year in which both
-    counts are known, or with none in the grade below, both are NULL."""
-    first = min(targets) - history
-    steps = class_steps(panel.where(F.col("YEAR").between(first - 1, max(targets)))).where(F.col("YEAR") >= first)
-    # Every step counts towards the targets that follow it, and is itself the outcome of its own year.
-    served = F.filter(F.array(*map(F.lit, targets)), lambda t: F.col("YEAR").between(t - history, t))
-    used = steps.select("*", F.explode(served).alias("target"))
-    past = (F.col("YEAR") < F.col("target")) & F.col("here").isNotNull() & F.col("below").isNotNull()
-    outcome = F.col("YEAR") == F.col("target")
-    sums = used.groupBy("target", "LEAID", "grade").agg(
-        F.try_divide(F.sum(F.when(past, F.col("here"))).cast("double"), F.sum(F.when(past, F.col("below"))).cast("double")).alias("ratio"),
-        F.max(F.when(outcome, F.col("below"))).alias("below"),
-        F.max(F.when(outcome, F.col("here"))).alias("actual"),
-        F.max(outcome & F.col("based")).alias("based"),
-    )
-    return sums.where("based").select(
-        F.col("target").alias("YEAR"), "LEAID", "grade", "ratio", (F.col("ratio") * F.col("below")).alias("forecast"), "actual"
-    )
+    counts are known, or with none in the grade below, both are NULL.
+
+    All grades of a district-year stay in one row until the end, so that a
+    district's few rows meet once."""
+    steps = class_steps(panel.where(years_used(targets, history)))
+    by_year = _by_year()
+    recent = by_year.rangeBetween(1 - history, 0)
+    followed = F.lead("YEAR").over(by_year) == F.col("YEAR") + 1
+    found, grades = [], []
+    for grade, (b, c) in enumerate(zip(LADDER, GRADES), 1):
+        here, below = F.col(c), F.col(f"below_{c}")
+        both = here.isNotNull() & below.isNotNull()
+        moved, before = (F.sum(F.when(both, n)).over(recent).cast("double") for n in (here, below))
+        found += [F.try_divide(moved, before).alias(f"ratio_{c}"), F.when(followed, F.lead(c).over(by_year)).alias(f"actual_{c}")]
+        ratio = F.col(f"ratio_{c}")
+        grades.append(
+            F.struct(F.lit(grade).alias("grade"), ratio.alias("ratio"), (ratio * F.col(b)).alias("forecast"), F.col(f"actual_{c}").alias("actual"))
+        )
+    target = F.col("YEAR") + 1
+    return steps.select("*", *found).where(target.isin(targets)).select(target.alias("YEAR"), "LEAID", F.inline(F.array(*grades)))
 
 
 def grade_progression_forecast(spark: SparkSession, folder: str, report: Report | None = None) -> DataFrame:
@@ -67,9 +70,11 @@ def grade_progression_forecast(spark: SparkSession, folder: str, report: Report
     shared_dir(spark)
     columns = ["PRIMARY_KEY", "LOADED_AT", "LEAID", "YEAR", *LADDER]
     latest = latest_by_key(read_enroll(spark, folder).select(*columns), ["PRIMARY_KEY"], ["LOADED_AT"])
-    panel = latest_district_years(latest.where(F.col("YEAR").isNotNull())).checkpoint()
-    last = panel.agg(F.max("YEAR")).first()[0]
-    out = forecast_grades(panel, [last or 0, (last or 0) + 1])
+    latest = latest.where(F.col("YEAR").isNotNull()).checkpoint()
+    last = latest.agg(F.max("YEAR")).first()[0]
+    targets = [last or 0, (last or 0) + 1]
+    panel = latest_district_years(latest.where(years_used(targets))).checkpoint()
+    out = forecast_grades(panel, targets)
     error = out.where(F.col("YEAR") == last).agg(F.sum(F.abs(F.col("forecast") - F.col("actual")))).first()[0]
     report_to(report).put("absolute_error_in_last_year", error)
     return out
